@@ -8,6 +8,7 @@ import os
 import re
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -27,6 +28,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())

@@ -94,12 +94,19 @@ def classification_report(df: DataFrame, label: str, prediction: str) -> DataFra
         F.sum(F.col("f1") * F.col("support")).alias("wf"),
     )
     acc = F.col("tp") / F.col("n")
+
+    def row(name, p_, r_, f_):
+        return F.struct(
+            F.lit(name).alias("class"), p_.alias("precision"), r_.alias("recall"), f_.alias("f1"),
+            F.col("n").cast("long").alias("support"),
+        )
+
     summary = total.select(
         F.explode(
             F.array(
-                F.struct(F.lit("accuracy").alias("class"), acc.alias("precision"), F.lit(None).cast("double").alias("recall"), acc.alias("f1"), F.col("n").cast("long").alias("support")),
-                F.struct(F.lit("macro avg"), F.col("mp"), F.col("mr"), F.col("mf"), F.col("n").cast("long")),
-                F.struct(F.lit("weighted avg"), F.col("wp") / F.col("n"), F.col("wr") / F.col("n"), F.col("wf") / F.col("n"), F.col("n").cast("long")),
+                row("accuracy", acc, F.lit(None).cast("double"), acc),
+                row("macro avg", F.col("mp"), F.col("mr"), F.col("mf")),
+                row("weighted avg", F.col("wp") / F.col("n"), F.col("wr") / F.col("n"), F.col("wf") / F.col("n")),
             )
         ).alias("s")
     ).select("s.*")

@@ -32,13 +32,18 @@ def classify(df: DataFrame, id_col: str, features: list[str], label: str, seed:
     """
     data = df.withColumn(label, F.col(label).cast("double"))
     split = train_test_split(data, [id_col], 0.2, seed).persist()
-    train = split.filter(~F.col("is_test"))
+    complete = F.lit(True)
+    for f in features + [label]:
+        complete = complete & F.col(f).isNotNull() & ~F.isnan(F.col(f))
+    # Rows with a missing measurement or label are not fitted on; test rows keep a NULL score.
+    train = split.filter(~F.col("is_test") & complete)
     test = split.filter(F.col("is_test"))
     assembler, reg = _pipeline(features, label)
-    model = PipelineModel(stages=[assembler, reg.fit(assembler.transform(train))])
+    model = PipelineModel(stages=[assembler.setHandleInvalid("keep"), reg.fit(assembler.transform(train))])
+    score = F.when(complete, F.col("score"))
     scored = model.transform(test).select(
-        id_col, F.col(label).cast("int").alias(label), "score",
-        truncate_to_label(F.col("score"), SPECIES, OTHER_SPECIES).alias("species"),
+        id_col, F.col(label).cast("int").alias(label), score.alias("score"),
+        truncate_to_label(score, SPECIES, OTHER_SPECIES).alias("species"),
     )
     n = train.count()
     indexed = row_index(train, id_col).withColumn("fold", contiguous_fold(F.col("row_index"), n, folds))

@@ -44,7 +44,8 @@ def polish(points: DataFrame, features: list[str], centroids: list[list[float]],
 
 
 def best_centroids(points: DataFrame, features: list[str], k: int, seeds: int = 10, base_seed: int = 1) -> list[list[float]]:
-    vec = VectorAssembler(inputCols=features, outputCol="__v").transform(points.select(*features)).persist()
+    complete = points.select(*features).dropna()
+    vec = VectorAssembler(inputCols=features, outputCol="__v").transform(complete).persist()
     try:
         def fit(seed):
             m = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="__v").fit(vec)
@@ -58,9 +59,13 @@ def best_centroids(points: DataFrame, features: list[str], k: int, seeds: int =
 
 
 def segment(points: DataFrame, features: list[str], k: int = 5, seeds: int = 10) -> tuple[DataFrame, list[list[float]]]:
-    """Assignments (cluster 0..k-1, numbered by centroid ascending) and centroids."""
+    """Assignments (cluster 0..k-1, numbered by centroid ascending) and centroids.
+
+    Rows with a missing feature are kept, with a NULL cluster; they take no part in fitting.
+    """
     pts = points
-    cents = polish(pts, features, best_centroids(pts, features, k, seeds))
+    complete = points.dropna(subset=features)
+    cents = polish(complete, features, best_centroids(complete, features, k, seeds))
     cents = sorted(cents)
     return pts.withColumn("cluster", _nearest(features, cents)), cents
 
@@ -76,7 +81,7 @@ def wcss(assigned: DataFrame, features: list[str], centroids: list[list[float]])
 def elbow(points: DataFrame, features: list[str], ks=range(1, 11), seeds: int = 4) -> DataFrame:
     """Within-cluster sum of squares per k; k = 1 is exact: the sum of n * var_pop."""
     rows = []
-    one = points.agg(*[(F.count(f) * F.var_pop(f)).alias(f) for f in features]).collect()[0]
+    one = points.dropna(subset=features).agg(*[(F.count(f) * F.var_pop(f)).alias(f) for f in features]).collect()[0]
     for k in ks:
         if k == 1:
             rows.append((1, float(sum(one[f] or 0.0 for f in features))))
@@ -87,6 +92,6 @@ def elbow(points: DataFrame, features: list[str], ks=range(1, 11), seeds: int =
 
 
 def profile(assigned: DataFrame, features: list[str]) -> DataFrame:
-    return assigned.groupBy("cluster").agg(
+    return assigned.filter(F.col("cluster").isNotNull()).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f"mean_{f}") for f in features]
     )

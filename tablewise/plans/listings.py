@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewise.session import run_dir
+from tablewise.session import cut_lineage, run_dir
 from tablewise.sources.files import write_csv
 from tablewise.sources.tables import read_table
 
@@ -169,7 +169,9 @@ def element_texts(els: DataFrame, tag: str = "div", cls: str | None = "p-title")
 
 
 def page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return elements(read_table(spark, data_dir, "product_pages"))
+    """The flattened pages, parsed once and checkpointed: every job reads the element
+    table several times (cards, titles, prices, lists), and re-parsing is the costly part."""
+    return cut_lineage(elements(read_table(spark, data_dir, "product_pages")))
 
 
 def product_catalog_query(spark: SparkSession, data_dir: str) -> DataFrame:

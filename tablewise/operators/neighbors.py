@@ -29,7 +29,7 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def _initial_side(df: DataFrame, features: Sequence[str], target_per_cell: float = 8.0) -> tuple[float, float]:
+def _initial_side(df: DataFrame, features: Sequence[str], target_per_cell: float = 32.0) -> tuple[float, float]:
     """A starting cell side (about ``target_per_cell`` points per cell) and the diameter."""
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
@@ -73,6 +73,7 @@ def nearest_neighbors(
     side, diameter = _initial_side(both, feats)
     offsets = list(itertools.product([-1, 0, 1], repeat=len(feats)))
     settled_parts = []
+    cached = []
     pending = q
     for _ in range(max_rounds):
         s = float(side)
@@ -95,22 +96,29 @@ def nearest_neighbors(
         top = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
         if s > diameter:
             # Every point is within reach of every cell's neighbourhood: all settle.
-            settled_parts.append(cut_lineage(top))
+            settled_parts.append(top)
             break
+        top = top.persist()
+        cached.append(top)
         kth = top.groupBy("__qid").agg(F.count(F.lit(1)).alias("__n"), F.max("distance").alias("__d"))
         ok = kth.filter((F.col("__n") == k) & (F.col("__d") <= s)).select("__qid")
-        # Cut lineage each round: the next round reads materialized results, not a growing plan.
-        top = cut_lineage(top.join(ok, "__qid", "left_semi"))
-        settled_parts.append(top)
+        settled_parts.append(top.join(ok, "__qid", "left_semi"))
+        # Cut lineage each round: the next round reads materialized pending points.
         pending = cut_lineage(pending.join(ok, "__qid", "left_anti"))
         if pending.isEmpty():
             break
-        side *= 2
+        # A pending point's current k-th candidate bounds its true k-th distance, so a
+        # side at least that large settles it next round; points with fewer than k
+        # candidates need the side to grow.
+        bound = kth.join(pending, "__qid", "left_semi").filter(F.col("__n") == k).agg(F.max("__d")).collect()[0][0]
+        side = max(2 * s, bound or 0.0)
     else:
         raise RuntimeError("nearest_neighbors did not settle every point")
     from functools import reduce
 
-    out = reduce(lambda a, b: a.unionByName(b), settled_parts)
+    out = cut_lineage(reduce(lambda a, b: a.unionByName(b), settled_parts))
+    for df in cached:
+        df.unpersist()
     return out.select(
         F.col("__qid").alias(id_col), F.col("rank").cast("int"), F.col("__cid").alias("neighbor_id"), "distance",
         *[F.col(f"__k_{x}").alias(x) for x in keep],

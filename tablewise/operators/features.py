@@ -63,7 +63,12 @@ class FillValues(Estimator, _Cols, DefaultParamsReadable, DefaultParamsWritable)
         if how == "mean":
             aggs = [F.avg(_c(c)).alias(c) for c in cols]
         elif how == "median":
-            aggs = [F.percentile(_c(c).cast("double"), 0.5).alias(c) for c in cols]
+            from tablewise.operators.quantiles import exact_quantiles
+
+            med = exact_quantiles(df, cols, [0.5])
+            model = FillValuesModel()
+            model._set_state({c: med[c][0] for c in cols})
+            return model
         elif how == "mode":
             aggs = [F.mode(_c(c), True).alias(c) for c in cols]
         else:

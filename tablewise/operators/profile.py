@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewise.operators.quantiles import exact_quantiles
+
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -99,15 +101,20 @@ def value_counts(df: DataFrame, col: str, source: str) -> DataFrame:
 def describe(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """n, mean, sample std, min, quartiles (interpolated), max for each column.
 
-    ``exact=True`` uses Spark's exact ``percentile`` (it holds each column's
-    distinct values in the final aggregation); ``exact=False`` uses the mergeable
-    ``percentile_approx`` sketch whose rank error is 1/accuracy, for large inputs.
+    ``exact=True`` finds the order statistics by bracket narrowing
+    (``operators.quantiles``), which never holds a column in one task;
+    ``exact=False`` uses the mergeable ``percentile_approx`` sketch (rank error
+    1/accuracy) in the same single pass as the other statistics.
     """
     probs = [0.25, 0.5, 0.75]
+    exact_q = exact_quantiles(df, cols, probs) if exact else {}
     aggs = []
     for i, c in enumerate(cols):
         x = _c(c).cast("double")
-        q = F.percentile(x, probs) if exact else F.percentile_approx(x, probs, accuracy)
+        if exact:
+            q = F.array(*[F.lit(v).cast("double") for v in exact_q[c]])
+        else:
+            q = F.percentile_approx(x, probs, accuracy)
         aggs.append(
             F.struct(
                 F.lit(c).alias("column_name"),

@@ -112,12 +112,16 @@ def sparse_columns(df: DataFrame, limit: float = 0.5) -> DataFrame:
 def fill_values(df: DataFrame) -> DataFrame:
     """Mean and interpolated median of numeric columns; most frequent text value
     (ties to the smallest) of text columns; missing values are left out."""
+    from tablewise.operators.quantiles import exact_quantiles
+
     texts = [c for c in text_columns(df) if c not in ("Id", "SalePrice")]
     clean = MissingAsNull(inputCols=texts).transform(df)
+    medians = exact_quantiles(clean, NUMERIC, [0.5])
     aggs = []
     for i, c in enumerate(NUMERIC):
         x = _c(c).cast("double")
-        aggs.append(F.struct(F.lit(c).alias("column_name"), F.avg(x).alias("mean"), F.percentile(x, 0.5).alias("median"), F.lit(None).cast("string").alias("mode")).alias(f"n{i}"))
+        med = F.lit(medians[c][0]).cast("double")
+        aggs.append(F.struct(F.lit(c).alias("column_name"), F.avg(x).alias("mean"), med.alias("median"), F.lit(None).cast("string").alias("mode")).alias(f"n{i}"))
     for i, c in enumerate(texts):
         aggs.append(F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("double").alias("mean"), F.lit(None).cast("double").alias("median"), F.mode(_c(c), True).alias("mode")).alias(f"t{i}"))
     one = clean.agg(*aggs)

@@ -140,3 +140,18 @@ def test_neighbors_exact_with_a_hot_location(spark):
         d = np.sqrt(((arr - arr[i]) ** 2).sum(axis=1))
         order = sorted((j for j in range(len(pts)) if j != i), key=lambda j: (d[j], ids[j]))[:3]
         assert [n for _, n in sorted(got[ids[i]])] == [ids[j] for j in order]
+
+
+def test_exact_order_statistics_narrow_through_a_hot_value(spark):
+    from tablewise.operators.quantiles import exact_quantiles, order_statistics
+
+    rng = np.random.default_rng(9)
+    vals = np.concatenate([rng.normal(size=12000), np.full(8000, 0.5), rng.integers(0, 3, size=4000)])
+    df = spark.createDataFrame([(float(v), None) for v in vals] + [(None, None)], "x double, empty double")
+    ranks = {0: [0, 5000, 11999, 12000, len(vals) - 1]}
+    got = order_statistics(df, ["x"], ranks, final_rows=500)
+    srt = np.sort(vals)
+    assert all(got[(0, r)] == srt[r] for r in ranks[0])
+    q = exact_quantiles(df, ["x", "empty"], [0.25, 0.5, 0.75])
+    assert q["x"] == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.75])), rel=1e-12)
+    assert q["empty"] == [None, None, None]

@@ -343,10 +343,11 @@ def gaussian_density(
 
 def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     """Quartiles (interpolated), whiskers at the last points within 1.5 IQR, outlier count."""
+    from tablewise.operators.quantiles import grouped_quantiles
+
     x = _c(value)
-    q = df.groupBy(_c(by)).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile(x.cast("double"), [0.25, 0.5, 0.75]).alias("q")
-    )
+    sizes = df.groupBy(_c(by)).agg(F.count(F.lit(1)).alias("n"))
+    q = sizes.join(grouped_quantiles(df, by, value, [0.25, 0.5, 0.75]), by, "left")
     q = q.select(
         _c(by),
         "n",

@@ -109,3 +109,84 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
             res.append(a + (b - a) * (pos - lo))
         out[c] = res
     return out
+
+
+def grouped_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float],
+                      final_rows: int = 200_000, accuracy: int = 100_000, max_passes: int = 12) -> DataFrame:
+    """Interpolated quantiles of ``value`` per group, as (group, q: array<double>).
+
+    The same bracket narrowing as ``order_statistics``, driven by DataFrames so the
+    number of groups is not limited: the per-(group, rank) brackets are a small
+    table joined to the rows each pass, and every statistic is a grouped aggregate
+    with map-side combining, so one group holding most rows is still spread over
+    all tasks. Only the count of unsettled targets is brought to the driver.
+    """
+    from pyspark.sql import functions as F
+
+    from tablewise.operators.relational import broadcast_if_small
+    from tablewise.session import cut_lineage
+
+    g = F.col(f"`{group}`")
+    rows = df.select(g.alias("g"), F.col(f"`{value}`").cast("double").alias("v")).filter(
+        F.col("v").isNotNull() & ~F.isnan("v")
+    )
+    counts = rows.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    rank_exprs = []
+    for q in probs:
+        pos = (F.col("n") - 1) * F.lit(q)
+        rank_exprs += [F.floor(pos), F.ceil(pos)]
+    targets = counts.select("g", "n", F.explode(F.array_distinct(F.array(*[e.cast("long") for e in rank_exprs]))).alias("r"))
+    state = cut_lineage(targets.select(
+        "g", "r", F.lit(-math.inf).alias("lo"), F.lit(math.inf).alias("hi"),
+        F.lit(None).cast("double").alias("value"), F.lit(False).alias("small"),
+    ))
+    grid = F.array(*[F.lit(x) for x in GRID])
+    for _ in range(max_passes):
+        open_ = state.filter(F.col("value").isNull() & ~F.col("small"))
+        if open_.isEmpty():
+            break
+        joined = rows.join(broadcast_if_small(open_.select("g", "r", "lo", "hi")), "g")
+        inside = (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
+        stats = joined.groupBy("g", "r", "lo", "hi").agg(
+            F.count_if(F.col("v") < F.col("lo")).alias("below"),
+            F.count_if(inside).alias("inside"),
+            F.percentile_approx(F.when(inside, F.col("v")), grid, accuracy).alias("grid"),
+        )
+        i = F.least(F.floor((F.col("r") - F.col("below")) / F.greatest(F.col("inside") - 1, F.lit(1)) * 1000), F.lit(1000)).cast("int")
+        new_lo = F.get(F.col("grid"), F.greatest(i - 2, F.lit(0)))
+        new_hi = F.get(F.col("grid"), F.least(i + 3, F.lit(1000)))
+        small = F.col("inside") <= final_rows
+        stepped = stats.select(
+            "g", "r",
+            F.when(small, F.col("lo")).otherwise(new_lo).alias("lo"),
+            F.when(small, F.col("hi")).otherwise(new_hi).alias("hi"),
+            F.when(~small & (new_lo == new_hi), new_lo).alias("value"),
+            small.alias("small"),
+        )
+        done = state.join(stepped.select("g", "r"), ["g", "r"], "left_anti")
+        state = cut_lineage(done.unionByName(stepped))
+    # Final brackets: rank their few rows per (group, rank) and pick the wanted one.
+    final = state.filter(F.col("value").isNull())
+    joined = rows.join(broadcast_if_small(final.select("g", "r", "lo", "hi")), "g").filter(
+        (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
+    )
+    below = rows.join(broadcast_if_small(final.select("g", "r", "lo")), "g").groupBy("g", "r").agg(
+        F.count_if(F.col("v") < F.col("lo")).alias("below")
+    )
+    w = Window.partitionBy("g", "r").orderBy("v")
+    picked = (
+        joined.withColumn("rn", F.row_number().over(w) - 1)
+        .join(below, ["g", "r"])
+        .filter(F.col("rn") == F.col("r") - F.col("below"))
+        .select("g", "r", F.col("v").alias("value"))
+    )
+    values = state.filter(F.col("value").isNotNull()).select("g", "r", "value").unionByName(picked)
+    by_rank = values.groupBy("g").agg(F.map_from_entries(F.collect_list(F.struct("r", "value"))).alias("m"))
+    out = counts.join(by_rank, "g")
+    qs = []
+    for q in probs:
+        pos = (F.col("n") - 1) * F.lit(q)
+        lo_v = F.element_at("m", F.floor(pos).cast("long"))
+        hi_v = F.element_at("m", F.ceil(pos).cast("long"))
+        qs.append(lo_v + (hi_v - lo_v) * (pos - F.floor(pos)))
+    return out.select(F.col("g").alias(group), F.array(*qs).alias("q"))

@@ -155,3 +155,16 @@ def test_exact_order_statistics_narrow_through_a_hot_value(spark):
     q = exact_quantiles(df, ["x", "empty"], [0.25, 0.5, 0.75])
     assert q["x"] == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.75])), rel=1e-12)
     assert q["empty"] == [None, None, None]
+
+
+def test_grouped_quantiles_with_a_dominant_group(spark):
+    from tablewise.operators.quantiles import grouped_quantiles
+
+    rng = np.random.default_rng(4)
+    big = rng.normal(size=6000)
+    rows = [("big", float(v)) for v in big] + [("big", 1.0)] * 3000 + [("one", 2.0), ("two", 1.0), ("two", 3.0), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["q"] for r in grouped_quantiles(df, "g", "v", [0.25, 0.5, 0.75], final_rows=300).collect()}
+    vals = np.concatenate([big, np.ones(3000)])
+    assert got["big"] == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.75])), rel=1e-12)
+    assert got["one"] == [2.0, 2.0, 2.0] and got["two"] == [1.5, 2.0, 2.5] and "none" not in got

@@ -4,7 +4,7 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer. Here each needed order statistic is found by narrowing a value
 bracket instead: one pass computes, per target, the count below the bracket, the
 count inside it, and a 1001-point ``percentile_approx`` grid of the values inside it
-(rank error 1e-5, far below the 1e-3 grid spacing), so the next bracket holds about
+(rank error 1e-4, well inside the two-step margin on a 1e-3 grid), so the next bracket holds about
 0.3% of the current one. Once a bracket holds at most ``final_rows`` values, those
 rows alone are ranked with a window partitioned by target. Equal values never
 stall the search: a bracket whose ends meet is that value. Only bracket bounds,
@@ -29,22 +29,27 @@ def _long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def order_statistics(df: DataFrame, cols: Sequence[str], ranks: dict[int, list[int]],
-                     final_rows: int = 200_000, accuracy: int = 100_000) -> dict[tuple[int, int], float]:
+                     final_rows: int = 1_000_000, accuracy: int = 10_000,
+                     counts: dict[int, int] | None = None) -> dict[tuple[int, int], float]:
     """Values at 0-based ranks among the non-NULL values of each column.
 
     ``ranks`` maps a column index to the ranks wanted; returns {(column index, rank): value}.
+    ``counts`` (non-NULL values per column), when known, lets small columns skip
+    straight to ranking.
     """
     long = _long(df, cols)
+    counts = counts or {}
     # Each target: (col, rank) -> [lo, hi, below, inside]
-    state = {(c, r): [-math.inf, math.inf, 0, None] for c, rs in ranks.items() for r in rs}
+    state = {(c, r): [-math.inf, math.inf, 0, counts.get(c)] for c, rs in ranks.items() for r in rs}
     found: dict[tuple[int, int], float] = {}
     for _ in range(12):
         pending = [k for k in state if k not in found and (state[k][3] is None or state[k][3] > final_rows)]
         if not pending:
             break
+        # Targets of one column share a bracket until they diverge: one sketch per bracket.
+        brackets = sorted({(c, state[(c, r)][0], state[(c, r)][1]) for c, r in pending})
         aggs = []
-        for j, (c, r) in enumerate(pending):
-            lo, hi, _, _ = state[(c, r)]
+        for j, (c, lo, hi) in enumerate(brackets):
             inside = (F.col("t") == c) & (F.col("v") >= lo) & (F.col("v") <= hi)
             aggs += [
                 F.count_if((F.col("t") == c) & (F.col("v") < lo)).alias(f"b{j}"),
@@ -52,10 +57,12 @@ def order_statistics(df: DataFrame, cols: Sequence[str], ranks: dict[int, list[i
                 F.percentile_approx(F.when(inside, F.col("v")), GRID, accuracy).alias(f"g{j}"),
             ]
         row = long.agg(*aggs).collect()[0]
-        for j, key in enumerate(pending):
+        index = {b: j for j, b in enumerate(brackets)}
+        for key in pending:
             c, r = key
-            below, inside_n, grid = row[f"b{j}"], row[f"m{j}"], row[f"g{j}"]
             st = state[key]
+            j = index[(c, st[0], st[1])]
+            below, inside_n, grid = row[f"b{j}"], row[f"m{j}"], row[f"g{j}"]
             st[2], st[3] = below, inside_n
             if inside_n <= final_rows:
                 continue
@@ -65,25 +72,38 @@ def order_statistics(df: DataFrame, cols: Sequence[str], ranks: dict[int, list[i
             if new_lo == new_hi:
                 found[key] = new_lo
                 continue
-            st[0], st[1], st[3] = new_lo, new_hi, None
-    # Final brackets are small: rank their rows with a window per target.
+            # Five grid steps plus the sketch's rank error: an upper estimate of the
+            # rows left inside, so a small bracket goes straight to ranking.
+            st[0], st[1], st[3] = new_lo, new_hi, int(inside_n * (0.005 + 2.0 / accuracy)) + 2
+    # Final brackets are small: rank their rows with a window per bracket (targets of
+    # one column that share a bracket share the ranking); the count below each
+    # bracket is recomputed exactly in the same job.
     left = [k for k in state if k not in found]
     if left:
-        tagged = []
-        for j, (c, r) in enumerate(left):
-            lo, hi, below, _ = state[(c, r)]
-            tagged.append(
-                long.filter((F.col("t") == c) & (F.col("v") >= lo) & (F.col("v") <= hi)).select(
-                    F.lit(j).alias("k"), "v", F.lit(r - below).alias("want")
-                )
-            )
-        from functools import reduce
-
-        both = reduce(lambda a, b: a.unionByName(b), tagged)
+        spark = df.sparkSession
+        brackets = sorted({(c, state[(c, r)][0], state[(c, r)][1]) for c, r in left})
+        index = {b: j for j, b in enumerate(brackets)}
+        plan = spark.createDataFrame(
+            [(j, c, float(lo), float(hi), [int(r) for (c2, r) in left if (c2, state[(c2, r)][0], state[(c2, r)][1]) == (c, lo, hi)])
+             for (c, lo, hi), j in index.items()],
+            "k int, t int, lo double, hi double, ranks array<long>",
+        )
+        # One row per bracket: a handful of rows, broadcast to every task.
+        cand = long.join(F.broadcast(plan), "t")
+        below = cand.groupBy("k").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
         w = Window.partitionBy("k").orderBy("v")
-        picked = both.withColumn("rn", F.row_number().over(w) - 1).filter(F.col("rn") == F.col("want")).collect()
+        ranked = cand.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).withColumn(
+            "rn", F.row_number().over(w) - 1
+        )
+        picked = (
+            ranked.join(F.broadcast(below), "k")
+            .withColumn("r", F.col("rn") + F.col("below"))
+            .filter(F.array_contains("ranks", F.col("r")))
+            .select("k", "t", "r", "v")
+            .collect()
+        )
         for p in picked:
-            found[left[p["k"]]] = p["v"]
+            found[(p["t"], p["r"])] = p["v"]
     return found
 
 
@@ -95,7 +115,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
     for i in range(len(cols)):
         if n.get(i):
             ranks[i] = sorted({math.floor((n[i] - 1) * q) for q in probs} | {math.ceil((n[i] - 1) * q) for q in probs})
-    vals = order_statistics(df, cols, ranks) if ranks else {}
+    vals = order_statistics(df, cols, ranks, counts=n) if ranks else {}
     out: dict[str, list[float | None]] = {}
     for i, c in enumerate(cols):
         if not n.get(i):
@@ -112,7 +132,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
 
 
 def grouped_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float],
-                      final_rows: int = 200_000, accuracy: int = 100_000, max_passes: int = 12) -> DataFrame:
+                      final_rows: int = 200_000, accuracy: int = 10_000, max_passes: int = 12) -> DataFrame:
     """Interpolated quantiles of ``value`` per group, as (group, q: array<double>).
 
     The same bracket narrowing as ``order_statistics``, driven by DataFrames so the

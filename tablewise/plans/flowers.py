@@ -47,11 +47,19 @@ def classify(df: DataFrame, id_col: str, features: list[str], label: str, seed:
     )
     n = train.count()
     indexed = row_index(train, id_col).withColumn("fold", contiguous_fold(F.col("row_index"), n, folds))
-    r2 = []
-    for k in range(1, folds + 1):
+    indexed = indexed.filter(complete).persist()
+
+    def fold_r2(k):
         fit_rows = indexed.filter(F.col("fold") != k)
         held = indexed.filter(F.col("fold") == k)
         m = reg.fit(assembler.transform(fit_rows))
-        r2.append(metrics.regression_scores(m.transform(assembler.transform(held)), label, "score")["r2"])
+        return metrics.regression_scores(m.transform(assembler.transform(held)), label, "score")["r2"]
+
+    from concurrent.futures import ThreadPoolExecutor
+
+    # Folds are independent fits: run them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        r2 = list(pool.map(fold_r2, range(1, folds + 1)))
+    indexed.unpersist()
     split.unpersist()
     return scored, r2

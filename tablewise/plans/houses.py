@@ -9,8 +9,6 @@ saved with the models, so scoring never refits.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import keyword_only
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -29,7 +27,6 @@ from pyspark.sql import types as T
 from tablewise.operators import metrics
 from tablewise.operators.features import (
     CorrelationSelector,
-    DropColumnsModel,
     FillValues,
     MinMaxColumns,
     OneHot,
@@ -222,10 +219,15 @@ def price_ensemble(spark: SparkSession, houses: DataFrame, key: str, seed: int =
         scaler = MinMaxColumns(inputCols=features).fit(trimmed)
         assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
         fitted_rows = assembler.transform(scaler.transform(trimmed)).select("features", F.col("SalePrice").cast("double").alias("label")).persist()
-        forest = RandomForestRegressor(featuresCol="features", labelCol="label", predictionCol="forest",
-                                       numTrees=trees, maxDepth=10, featureSubsetStrategy="all", seed=seed).fit(fitted_rows)
-        boosted = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="boosted",
-                               maxIter=boost_rounds, maxDepth=4, stepSize=0.1, seed=seed).fit(fitted_rows)
+        forest_est = RandomForestRegressor(featuresCol="features", labelCol="label", predictionCol="forest",
+                                           numTrees=trees, maxDepth=10, featureSubsetStrategy="all", seed=seed)
+        boosted_est = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="boosted",
+                                   maxIter=boost_rounds, maxDepth=4, stepSize=0.1, seed=seed)
+        from concurrent.futures import ThreadPoolExecutor
+
+        # The two models are independent: fit them as concurrent jobs on the cached rows.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            forest, boosted = pool.map(lambda est: est.fit(fitted_rows), [forest_est, boosted_est])
         n_fit = fitted_rows.count()
         fitted_rows.unpersist()
         blend = SQLTransformer(statement="SELECT *, (forest + boosted) / 2 AS prediction FROM __THIS__")

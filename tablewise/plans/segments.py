@@ -80,14 +80,17 @@ def wcss(assigned: DataFrame, features: list[str], centroids: list[list[float]])
 
 def elbow(points: DataFrame, features: list[str], ks=range(1, 11), seeds: int = 4) -> DataFrame:
     """Within-cluster sum of squares per k; k = 1 is exact: the sum of n * var_pop."""
-    rows = []
     one = points.dropna(subset=features).agg(*[(F.count(f) * F.var_pop(f)).alias(f) for f in features]).collect()[0]
-    for k in ks:
+
+    def run(k):
         if k == 1:
-            rows.append((1, float(sum(one[f] or 0.0 for f in features))))
-            continue
+            return (1, float(sum(one[f] or 0.0 for f in features)))
         assigned, cents = segment(points, features, k, seeds)
-        rows.append((k, float(wcss(assigned, features, cents))))
+        return (k, float(wcss(assigned, features, cents)))
+
+    # Each k is an independent fit: submit them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(run, list(ks)))
     return points.sparkSession.createDataFrame(rows, "k int, wcss double")
 
 

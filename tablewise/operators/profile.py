@@ -177,13 +177,20 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def target_correlations(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:
-    """Each column's r with the target, from one aggregate; linear in the column count."""
-    aggs = []
-    for i, c in enumerate(cols):
-        _, r = pearson_expr(_c(c).cast("double"), _c(target).cast("double"))
-        aggs.append(F.struct(F.lit(c).alias("column_name"), r.alias("r")).alias(f"e{i}"))
-    one = df.agg(*aggs)
-    return one.select(F.explode(F.array(*[F.col(f"e{i}") for i in range(len(cols))])).alias("e")).select("e.*")
+    """Each column's r with the target.
+
+    Computed in long form, (column, x, y) rows grouped by column, so the aggregate has
+    four functions however many columns there are; a wide encoded table does not turn
+    into thousands of aggregation buffers.
+    """
+    y = _c(target).cast("double")
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _c(c).cast("double").alias("x"), y.alias("y")) for c in cols])).alias("e")
+    ).select("e.*")
+    _, r = pearson_expr(F.col("x"), F.col("y"))
+    found = long.groupBy("column_name").agg(r.alias("r"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(F.broadcast(found), "column_name", "left").select("column_name", "r")
 
 
 def column_stats(df: DataFrame, cols: Sequence[str]) -> Column:

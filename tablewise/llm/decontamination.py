@@ -190,12 +190,13 @@ def find_benchmark_matches(
     types = {"hit_runs": pa.list_(pa.int64()), "item_ids": pa.list_(pa.string())}
     made = ("n_words", "hit_runs", "item_ids", "longest_match", "match_word")
     names = {c: f"_kept_{i}" for i, c in enumerate(keep)}
-    found = docs.select(*(F.col(c).alias(n) for c, n in names.items()), F.col("text").alias("_text"))
+    text = names.get("text", "_text")
+    found = docs.select(*(F.col(c).alias(n) for c, n in names.items()), *([] if "text" in names else [F.col("text").alias(text)]))
     blocks = list(item_blocks_shared(items, window, block_bytes))
     for k, block in enumerate(blocks):
 
         def describe(batch: pa.RecordBatch, block=block, k=k) -> dict:
-            new = _match_batch(batch.column("_text"), block.value, window)
+            new = _match_batch(batch.column(text), block.value, window)
             if k:
                 old = {c: batch.column(c).to_pylist() for c in made}
                 farther = [a >= b for a, b in zip(old["longest_match"], new["longest_match"], strict=True)]
@@ -206,9 +207,8 @@ def find_benchmark_matches(
             return {c: pa.array(new[c], types.get(c, pa.int64())) for c in made}
 
         last = k == len(blocks) - 1
-        found = describe_texts(
-            found, fields, describe, (*names.values(), *(() if last else ("_text",))), ("_text", *(made if k else ()))
-        )
+        kept = tuple(dict.fromkeys([*names.values(), *([] if last else [text])]))
+        found = describe_texts(found, fields, describe, kept, (text, *(made if k else ())))
     n_hit = F.aggregate(
         F.sequence(F.lit(0), (F.size("hit_runs") / 2).cast("int")),
         F.lit(0).cast("long"),
@@ -239,6 +239,14 @@ def item_blocks_shared(items: DataFrame, window: int, block_bytes: int) -> Itera
         yield context.broadcast(read_items([None], [None], window))
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents that ``find_benchmark_matches`` does not call contaminated, with all their columns."""
+    names = docs.columns
+    plain = docs.toDF(*(c if c == "text" else f"_column_{i}" for i, c in enumerate(names)))
+    found = find_benchmark_matches(plain, items, keep=tuple(plain.columns))
+    return found.where(~F.col("contaminated")).select(plain.columns).toDF(*names)
+
+
 def benchmark_matches_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark words in every document."""
     return find_benchmark_matches(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

@@ -107,6 +107,18 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     )
 
 
+def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``remove_repeated_passages`` for a corpus: the columns of ``docs``, without documents left empty by it.
+
+    A column n_chars follows the new text.
+    """
+    made = remove_repeated_passages(docs, min_words).where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    if "n_chars" in docs.columns:
+        size = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        made = made.withColumn("n_chars", F.when(F.col("n_removed_lines") > 0, size).otherwise(F.col("n_chars")))
+    return made.select(docs.columns)
+
+
 def document_passages_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")

@@ -109,19 +109,22 @@ def fit_grades(
     size = (1 << bits) + _SHAPES * _BINS
     often = np.bincount(features, minlength=size) >= MIN_TEXTS
     used = np.flatnonzero(often)
-    column = np.full(size, -1)
+    column = np.full(size, -1, np.int32)
     column[used] = np.arange(len(used))
-    rows, features = rows[often[features]], column[features[often[features]]]
+    held = often[features]
+    rows, features = rows[held], column[features[held]]
+    del held
     n, cuts = len(grades), max(1, int(grades.max(initial=1)))
     above = grades[:, None] > np.arange(cuts)
     share = np.clip(above.mean(0) if n else np.full(cuts, 0.5), 1e-3, 1 - 1e-3)
     # Frequent features are scaled down, so that one step length suits all.
     scale = 1 / np.sqrt(np.maximum(np.bincount(features, minlength=len(used)), 1) / max(n, 1))
     scale = np.minimum(scale, 20.0)
-    texts, text_at = np.unique(rows, return_index=True)
-    by = np.argsort(features, kind="stable")
-    holders, holder_at = rows[by].astype(np.int32), np.searchsorted(features[by], np.arange(len(used)))
-    features = features.astype(np.int32)
+    text_at = np.flatnonzero(np.diff(rows, prepend=-1))
+    texts = rows[text_at]
+    holders = rows[np.argsort(features, kind="stable")]
+    holder_at = np.concatenate([[0], np.cumsum(np.bincount(features, minlength=len(used)))])[: len(used)]
+    del rows
 
     def scores(weights: np.ndarray) -> np.ndarray:
         out = np.zeros(n)
@@ -191,10 +194,14 @@ def train_quality(docs: DataFrame, graded: DataFrame, max_rows: int = MAX_TRAINI
 
     # Ids may repeat among the documents, so the bound is set on the rows once more.
     table = describe_texts(labelled, "features array<int>", describe, ("doc_id", "grade")).limit(2 * max_rows).toArrow()
-    order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
-    lists = table["features"].combine_chunks().take(pa.array(order))
-    rows = np.repeat(np.arange(len(order)), np.diff(lists.offsets.to_numpy()))
-    return fit_grades(rows, lists.flatten().to_numpy(), table["grade"].to_numpy()[order].astype(np.int64), bits)
+    # Rows arrive in any order; sorting makes the fit the same each time.
+    table = table.sort_by("doc_id")
+    grades, lists = table["grade"].to_numpy().astype(np.int64), table["features"].combine_chunks()
+    del table
+    rows = np.repeat(np.arange(len(grades), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
+    features = lists.flatten().to_numpy()
+    del lists
+    return fit_grades(rows, features, grades, bits)
 
 
 def grade_texts(docs: DataFrame, model: GradeModel, min_chance: float = MIN_CHANCE) -> DataFrame:

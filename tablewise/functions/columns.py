@@ -35,9 +35,16 @@ def strip_all(c: Column) -> Column:
     return F.regexp_replace(c, "(?U)" + _EDGE_SPACE, "")
 
 
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def to_number(c: Column) -> Column:
-    """Text to DOUBLE after stripping; blank or non-numeric text gives NULL."""
-    return strip_all(c).try_cast("double")
+    """Text to DOUBLE after stripping; text that is no plain decimal number gives NULL.
+
+    Spark's own cast also reads ``12d``, ``NaN`` and ``0x1p3`` as numbers.
+    """
+    text = strip_all(c)
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def round_half_even(c: Column) -> Column:

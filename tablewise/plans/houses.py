@@ -206,8 +206,12 @@ def fit_price_preparation(train: DataFrame) -> tuple[PipelineModel, list[str], l
     return PipelineModel(stages=stages), features, [c for c in kept_num if c in features]
 
 
+#: Trees that a boosted price model adds up.
+BOOST_ROUNDS = 100
+
+
 def price_ensemble(spark: SparkSession, houses: DataFrame, key: str, seed: int = SEED,
-                   trees: int = 100, boost_rounds: int = 50) -> tuple[dict, str]:
+                   trees: int = 100, boost_rounds: int = BOOST_ROUNDS) -> tuple[dict, str]:
     data = sold(houses)
     split = train_test_split(data, ["Id"], 0.2, seed).persist()
     try:
@@ -248,7 +252,7 @@ def price_ensemble(spark: SparkSession, houses: DataFrame, key: str, seed: int =
 
 
 def _ensemble_key(data_dir: str) -> str:
-    return fingerprint("price_ensemble", data_dir.rstrip("/"), SEED)
+    return fingerprint("price_ensemble", data_dir.rstrip("/"), SEED, BOOST_ROUNDS)
 
 
 def saved_price_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
@@ -340,14 +344,14 @@ def regression_study(spark: SparkSession, houses: DataFrame, key: str, folds: in
     )
 
 
-def lasso(alpha: float, label_std: float) -> LinearRegression:
+def lasso(alpha: float) -> LinearRegression:
     """L1 model whose objective is 1/(2n) RSS + alpha * sum|w| in label units.
 
-    Spark fits on the label divided by its deviation, so its penalty is alpha / std.
+    Spark scales the penalty with the label itself, so alpha is passed on as it is.
     """
     if alpha == 0:
         return LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, solver="normal")
-    return LinearRegression(featuresCol="features", labelCol="label", regParam=alpha / label_std,
+    return LinearRegression(featuresCol="features", labelCol="label", regParam=alpha,
                             elasticNetParam=1.0, standardization=False, maxIter=500, tol=1e-9)
 
 
@@ -355,8 +359,7 @@ def lasso_coefficients(houses: DataFrame, alpha: float = 1.0, seed: int = SEED)
     train = _with_label(street_split(houses, seed).filter(~F.col("is_test")))
     prep = study_preparation(train)
     prepared = prep.transform(train)
-    sd = prepared.select(F.stddev_samp("label")).collect()[0][0] or 1.0
-    model = lasso(alpha, sd).fit(prepared)
+    model = lasso(alpha).fit(prepared)
     rows = [(f, float(c)) for f, c in zip(STUDY_FEATURES, model.coefficients.toArray())]
     rows.append(("(intercept)", float(model.intercept)))
     return houses.sparkSession.createDataFrame(rows, "feature string, coefficient double")
@@ -369,10 +372,9 @@ def model_comparison(houses: DataFrame, seed: int = SEED) -> DataFrame:
         test = _with_label(split.filter(F.col("is_test")))
         prep = study_preparation(train)
         prepared = prep.transform(train).persist()
-        sd = prepared.select(F.stddev_samp("label")).collect()[0][0] or 1.0
         cands = dict(_study_estimators(seed))
-        cands["lasso"] = lasso(1.0, sd)
-        cands["boosted"] = GBTRegressor(featuresCol="features", labelCol="label", maxIter=50, maxDepth=4, stepSize=0.1, seed=seed)
+        cands["lasso"] = lasso(1.0)
+        cands["boosted"] = GBTRegressor(featuresCol="features", labelCol="label", maxIter=BOOST_ROUNDS, maxDepth=4, stepSize=0.1, seed=seed)
         rows = []
         for name, est in cands.items():
             s = metrics.regression_scores(est.fit(prepared).transform(prep.transform(test)), "label", "prediction")

@@ -78,7 +78,7 @@ def wcss(assigned: DataFrame, features: list[str], centroids: list[list[float]])
     return assigned.select(F.sum(d)).collect()[0][0] or 0.0
 
 
-def elbow(points: DataFrame, features: list[str], ks=range(1, 11), seeds: int = 4) -> DataFrame:
+def elbow(points: DataFrame, features: list[str], ks=range(1, 11), seeds: int = 10) -> DataFrame:
     """Within-cluster sum of squares per k; k = 1 is exact: the sum of n * var_pop."""
     one = points.dropna(subset=features).agg(*[(F.count(f) * F.var_pop(f)).alias(f) for f in features]).collect()[0]
 

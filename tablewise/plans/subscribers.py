@@ -119,12 +119,13 @@ def smote(points: DataFrame, id_col: str = "customerID", label: str = "Churn", k
     """
     carry = carry or []
     counts = {r[label]: r["count"] for r in points.groupBy(label).count().collect()}
+    out_cols = [id_col, *NEIGHBOR_FEATURES, label, *carry, "origin"]
+    base = points.withColumn("origin", F.lit("original")).select(*out_cols, F.col(id_col).alias("__sid"))
     if len(counts) < 2:
-        return points.withColumn("origin", F.lit("original"))
+        return base
     minority = min(counts, key=lambda c: (counts[c], c))
     m, n_min = max(counts.values()), counts[minority]
     extra = m - n_min
-    base = points.withColumn("origin", F.lit("original"))
     if extra == 0 or n_min < 2:
         return base
     mins = points.filter(F.col(label) == minority)
@@ -150,8 +151,7 @@ def smote(points: DataFrame, id_col: str = "customerID", label: str = "Churn", k
         F.lit("synthetic").alias("origin"),
         F.concat(F.lit("~synthetic-"), F.col(id_col), F.lit("-"), F.col("__j").cast("string")).alias("__sid"),
     )
-    out_cols = [id_col, *NEIGHBOR_FEATURES, label, *carry, "origin"]
-    return base.select(*out_cols, F.col(id_col).alias("__sid")).unionByName(synth.select(*out_cols, "__sid"))
+    return base.unionByName(synth.select(*out_cols, "__sid"))
 
 
 def smote_enn(points: DataFrame, seed: int = SEED, carry: list[str] | None = None) -> DataFrame:

@@ -15,13 +15,21 @@ def read_csv(
     path: str,
     schema: T.StructType | str | None = None,
     encoding: str = "UTF-8",
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Header CSV. With a schema, bad cells become NULL; without one, types are inferred."""
+    """Header CSV. With a schema, bad cells become NULL; without one, types are inferred.
+
+    Texts that stand for a missing value (``MISSING_TOKENS``) become NULL. Set ``multi_line`` if cells
+    hold line breaks; each file is then read by one task.
+    """
     reader = spark.read.option("header", True).option("escape", '"').option("encoding", encoding)
-    reader = reader.option("multiLine", True).option("mode", "PERMISSIVE")
+    reader = reader.option("multiLine", multi_line).option("mode", "PERMISSIVE")
     if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+        rows = reader.schema(schema).csv(path)
+    else:
+        rows = reader.option("inferSchema", True).option("nullValue", "NA").csv(path)
+    texts = {f.name for f in rows.schema.fields if isinstance(f.dataType, T.StringType)}
+    return rows.select([missing_as_null(F.col(f"`{c}`")).alias(c) if c in texts else F.col(f"`{c}`") for c in rows.columns])
 
 
 def missing_as_null(c: Column, tokens: list[str] = MISSING_TOKENS) -> Column:

@@ -66,3 +66,15 @@ def test_regression_study_and_comparison(spark, sf001):
     assert list(comp["rank"]) == [1, 2, 3, 4, 5]
     train = duck("SELECT SalePrice FROM house_sales WHERE SalePrice IS NOT NULL", sf001)
     assert comp.rmse.iloc[0] < train.SalePrice.std()
+
+
+def test_l1_penalty_moves_a_coefficient_by_alpha(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from tablewise.plans.houses import lasso
+
+    # One feature of mean 0 and variance 1, so the L1 solution is the plain slope less alpha.
+    rows = [(Vectors.dense([x]), 50_000.0 * x + 7.0) for x in (-1.0, 1.0) * 500]
+    data = spark.createDataFrame(rows, ["features", "label"])
+    slopes = [lasso(alpha).fit(data).coefficients[0] for alpha in (0.0, 10_000.0)]
+    assert abs(slopes[0] - 50_000) < 1 and abs(slopes[1] - 40_000) < 50

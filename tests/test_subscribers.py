@@ -2,7 +2,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tablewise.functions.columns import to_number
 from tablewise.plans import subscribers as sub
 from tests.oracle import assert_same, duck
 
@@ -70,3 +72,15 @@ def test_churn_study_reports(spark, sf001):
     plain = rep[(rep.variant == "plain")].set_index("class")
     majority = max(plain.loc["0", "support"], plain.loc["1", "support"]) / plain.loc["accuracy", "support"]
     assert plain.loc["accuracy", "precision"] >= majority - 0.01
+
+
+def test_amount_text_must_be_a_decimal_number(spark):
+    texts = [" 12.5 ", "-3", "1e3", ".5", "12d", "1f", "NaN", "Infinity", "0x1p3", "", " "]
+    made = spark.createDataFrame([(t,) for t in texts], "t string").select(to_number(F.col("t"))).collect()
+    assert [r[0] for r in made] == [12.5, -3.0, 1000.0, 0.5] + [None] * 7
+
+
+def test_rebalancing_accepts_balanced_classes(spark):
+    rows = [(f"c{i}", float(i), float(i % 7), float(i % 3), "Yes" if i < 10 else "No") for i in range(20)]
+    points = spark.createDataFrame(rows, ["customerID", *sub.NEIGHBOR_FEATURES, "Churn"])
+    assert {r["origin"] for r in sub.smote_enn(points).collect()} <= {"original"}

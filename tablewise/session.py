@@ -3,12 +3,14 @@
 Every job that cuts lineage or persists fitted state writes under the folder the
 cluster names in ``spark.checkpoint.dir``. That folder must be shared by all
 executors (HDFS, S3, a network mount), so a lost executor never takes a
-checkpoint or a model with it. Nothing here falls back to a machine-local folder.
+checkpoint or a model with it. Only a session that runs in one process may leave it unset.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 import time
 import uuid
 
@@ -16,10 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``; an error when unset on a cluster."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="tablewise-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"

@@ -37,7 +37,7 @@ from tablewise.operators.models import load_latest, save_pipeline, stage_path, t
 from tablewise.operators.profile import box_stats, column_stats, target_correlations
 from tablewise.operators.split import contiguous_fold, row_index, stratified_split, train_test_split
 from tablewise.session import fingerprint, run_dir
-from tablewise.sources.files import write_csv
+from tablewise.sources.files import read_csv, read_whitespace, write_csv
 from tablewise.sources.tables import read_table
 
 HOUSES = "house_sales"
@@ -76,6 +76,38 @@ class MissingAsNull(Transformer, HasInputCols, DefaultParamsReadable, DefaultPar
         )
 
 
+_DOUBLES = {"LotFrontage", "MasVnrArea", "GarageYrBlt"}
+#: Columns of a listing file, in order, with their types.
+LISTING_COLUMNS = {
+    c: "double" if c in _DOUBLES else "bigint" if c in {*NUMERIC, "Id", "SalePrice"} else "string"
+    for c in [
+        "Id", "MSSubClass", "MSZoning", "LotFrontage", "LotArea", "Street", "Alley", "LotShape", "Neighborhood",
+        "BldgType", "HouseStyle", "OverallQual", "OverallCond", "YearBuilt", "YearRemodAdd", "MasVnrType",
+        "MasVnrArea", "ExterQual", "BsmtQual", "TotalBsmtSF", "FirstFlrSF", "SecondFlrSF", "GrLivArea", "FullBath",
+        "BedroomAbvGr", "KitchenQual", "GarageType", "GarageYrBlt", "GarageCars", "GarageArea", "PoolQC", "Fence",
+        "MiscFeature", "MoSold", "YrSold", "SaleType", "SaleCondition", "SalePrice",
+    ]
+}
+#: Measurements of a space-aligned listing file, in order.
+ALIGNED_COLUMNS = {
+    c: LISTING_COLUMNS[c]
+    for c in [
+        "Id", "LotFrontage", "LotArea", "OverallQual", "OverallCond", "YearBuilt", "MasVnrArea", "TotalBsmtSF",
+        "GrLivArea", "FullBath", "BedroomAbvGr", "GarageCars", "GarageArea", "SalePrice",
+    ]
+}
+
+
+def read_listing_file(spark: SparkSession, path: str) -> DataFrame:
+    """Typed listings from CSV text with a header; empty cells, 'NA' and 'None' are NULL."""
+    return read_csv(spark, path, ", ".join(f"{c} {t}" for c, t in LISTING_COLUMNS.items()), multi_line=True)
+
+
+def read_aligned_listings(spark: SparkSession, path: str) -> DataFrame:
+    """Listing measurements from space-aligned text without a header."""
+    return read_whitespace(spark, path, ALIGNED_COLUMNS)
+
+
 def load_houses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, HOUSES)
 

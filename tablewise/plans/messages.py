@@ -29,11 +29,18 @@ from tablewise.operators.ranking import top_k_per_group
 from tablewise.operators.relational import broadcast_if_small, dedupe_first
 from tablewise.operators.split import train_test_split
 from tablewise.session import fingerprint, run_dir
+from tablewise.sources.files import read_csv
 from tablewise.sources.tables import SMS_SCHEMA, read_table, require_columns, table_path
 
 SMS = "sms_messages"
 
 
+def read_message_file(spark: SparkSession, path: str) -> DataFrame:
+    """Labelled messages from a Latin-1 CSV file, without its unnamed trailing columns."""
+    rows = read_csv(spark, path, SMS_SCHEMA, encoding="ISO-8859-1", multi_line=True)
+    return rows.select("msg_id", F.col("v1").alias("label"), F.col("v2").alias("text"))
+
+
 class NormalizeText(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Text to space-joined Porter stems of its non-stop-word tokens ('' for NULL)."""
 

@@ -13,9 +13,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.session import latest_model, mark_complete, new_model_dir
+
 
 def _nearest(features: list[str], centroids: list[list[float]]) -> Column:
     """Index of the nearest centroid, the lowest index on ties."""
@@ -70,6 +72,31 @@ def segment(points: DataFrame, features: list[str], k: int = 5, seeds: int = 10)
     return pts.withColumn("cluster", _nearest(features, cents)), cents
 
 
+def save_centroids(spark: SparkSession, centroids: list[list[float]], features: list[str], name: str, key: str) -> None:
+    """Save centroids as a small table, so that later points can be placed without fitting again."""
+    path = new_model_dir(spark, name, key)
+    fields = ", ".join(["cluster int", *(f"`{f}` double" for f in features)])
+    spark.createDataFrame([(i, *c) for i, c in enumerate(centroids)], fields).write.parquet(f"{path}/centroids")
+    mark_complete(spark, path)
+
+
+def load_centroids(spark: SparkSession, features: list[str], name: str, key: str) -> list[list[float]] | None:
+    """The newest saved centroids in cluster order, or None."""
+    path = latest_model(spark, name, key)
+    if path is None:
+        return None
+    rows = spark.read.parquet(f"{path}/centroids").orderBy("cluster").collect()
+    return [[r[f] for f in features] for r in rows]
+
+
+def place(points: DataFrame, features: list[str], centroids: list[list[float]]) -> DataFrame:
+    """Add each point's nearest cluster, its distance and that centroid; NULL where a feature is missing."""
+    placed = points.withColumn("cluster", _nearest(features, centroids))
+    own = {f: F.get(F.array(*[F.lit(c[j]) for c in centroids]), F.col("cluster")) for j, f in enumerate(features)}
+    distance = F.sqrt(sum((F.col(f) - own[f]) ** 2 for f in features))
+    return placed.withColumns({"distance": distance, **{f"centroid_{f}": own[f] for f in features}})
+
+
 def wcss(assigned: DataFrame, features: list[str], centroids: list[list[float]]) -> float:
     d = sum(
         (F.col(f) - F.element_at(F.array(*[F.lit(c[j]) for c in centroids]), F.col("cluster") + 1)) ** 2

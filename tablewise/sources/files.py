@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Cell texts a pandas-style reader treats as missing.
-MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "<NA>"]
+# Cell texts that stand for a missing value.
+MISSING_TOKENS = ["", "NA", "None"]
 
 
 def read_csv(
@@ -33,17 +33,20 @@ def read_csv(
 
 
 def missing_as_null(c: Column, tokens: list[str] = MISSING_TOKENS) -> Column:
-    """NULL for the texts a pandas-style reader would turn into missing values."""
-    return F.when(F.trim(c).isin(tokens), F.lit(None)).otherwise(c)
+    """NULL for texts that are exactly one of ``tokens``; all other text stays as it is."""
+    return F.when(c.isin(tokens), F.lit(None)).otherwise(c)
 
 
-def read_whitespace(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """Headerless, space-aligned numeric text, one record per line, as DOUBLE columns."""
+def read_whitespace(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    """Headerless, space-aligned text, one record per line; ``columns`` maps names to types, in order.
+
+    A field that is no value of its type, such as ``NA`` for a number, is NULL.
+    """
     fields = F.regexp_extract_all(F.col("value"), F.lit(r"\S+"), 0)
     return (
         spark.read.text(path)
         .filter(F.size(fields) > 0)
-        .select([F.get(fields, i).try_cast("double").alias(n) for i, n in enumerate(names)])
+        .select([F.get(fields, i).try_cast(kind).alias(n) for i, (n, kind) in enumerate(columns.items())])
     )
 
 

@@ -7,6 +7,7 @@ gives the chance of each grade or better, the expected grade, and so a choice of
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ MIN_TEXTS = 5
 #: Strength of the pull of word weights to zero; it leaves most at exactly zero.
 SPARSITY = 2e-4
 STEPS = 300
+#: Training texts that one piece of a step works on.
+BLOCK_TEXTS = 500
 #: Chance of the best grade that a kept text has at least.
 MIN_CHANCE = 0.5
 
@@ -37,6 +40,8 @@ _WORD_BEGINNINGS = (4, 5)
 #: Bins of each measure of a text's shape.
 _SHAPES, _BINS = 4, 16
 
+Block = tuple[np.ndarray, np.ndarray]
+
 
 def hashed_features(text: TextSlice, bits: int = HASH_BITS) -> tuple[np.ndarray, np.ndarray]:
     """(row, feature) pairs, sorted and distinct.
@@ -98,55 +103,69 @@ class GradeModel:
         return np.concatenate(out)
 
 
+def frequent_features(texts: list[np.ndarray], size: int) -> tuple[np.ndarray, list[Block]]:
+    """The features, of ``size`` possible ones, that stand in ``MIN_TEXTS`` texts or more, and the texts in blocks.
+
+    ``texts`` has the distinct features of each text. A block has them as places in the returned list,
+    one text after the other, and how many each text has.
+    """
+    parts = [texts[a : a + BLOCK_TEXTS] for a in range(0, len(texts), BLOCK_TEXTS)]
+    count = np.zeros(size, np.int64)
+    for part in parts:
+        count += np.bincount(np.concatenate(part), minlength=size)
+    used = np.flatnonzero(count >= MIN_TEXTS)
+    place = np.full(size, -1, np.int32)
+    place[used] = np.arange(len(used))
+    blocks = []
+    for part in parts:
+        own = place[np.concatenate(part)]
+        row = np.repeat(np.arange(len(part)), [len(features) for features in part])
+        blocks.append((own[own >= 0], np.bincount(row[own >= 0], minlength=len(part))))
+    return used, blocks
+
+
 def fit_grades(
-    rows: np.ndarray, features: np.ndarray, grades: np.ndarray, bits: int = HASH_BITS, sparsity: float = SPARSITY, steps: int = STEPS
+    used: np.ndarray, blocks: list[Block], grades: np.ndarray, bits: int = HASH_BITS, sparsity: float = SPARSITY, steps: int = STEPS
 ) -> GradeModel:
     """Cumulative-link regression with an L1 penalty, by accelerated proximal gradient steps.
 
-    ``grades`` are 0 to the highest grade; ``rows`` (sorted) and ``features`` are parallel. Every text has
-    weight one, whatever its grade.
+    ``used`` and ``blocks`` come from ``frequent_features``; ``grades`` are 0 to the highest grade, one per
+    text. Every text has weight one, whatever its grade. Steps go block by block to save memory.
     """
-    size = (1 << bits) + _SHAPES * _BINS
-    often = np.bincount(features, minlength=size) >= MIN_TEXTS
-    used = np.flatnonzero(often)
-    column = np.full(size, -1, np.int32)
-    column[used] = np.arange(len(used))
-    held = often[features]
-    rows, features = rows[held], column[features[held]]
-    del held
     n, cuts = len(grades), max(1, int(grades.max(initial=1)))
     above = grades[:, None] > np.arange(cuts)
     share = np.clip(above.mean(0) if n else np.full(cuts, 0.5), 1e-3, 1 - 1e-3)
-    # Frequent features are scaled down, so that one step length suits all.
-    scale = 1 / np.sqrt(np.maximum(np.bincount(features, minlength=len(used)), 1) / max(n, 1))
-    scale = np.minimum(scale, 20.0)
-    text_at = np.flatnonzero(np.diff(rows, prepend=-1))
-    texts = rows[text_at]
-    holders = rows[np.argsort(features, kind="stable")]
-    holder_at = np.concatenate([[0], np.cumsum(np.bincount(features, minlength=len(used)))])[: len(used)]
-    del rows
-
-    def scores(weights: np.ndarray) -> np.ndarray:
-        out = np.zeros(n)
-        if len(texts):
-            out[texts] = np.add.reduceat((weights * scale)[features], text_at)
-        return out
+
+    def scores(values: np.ndarray) -> np.ndarray:
+        out = []
+        for features, sizes in blocks:
+            sums = np.zeros(len(sizes))
+            if len(features):
+                sums[sizes > 0] = np.add.reduceat(values[features], (np.cumsum(sizes) - sizes)[sizes > 0])
+            out.append(sums)
+        return np.concatenate([np.zeros(0), *out])
 
     def pull(errors: np.ndarray) -> np.ndarray:
-        return scale * np.add.reduceat(errors[holders], holder_at) if len(used) else np.zeros(0)
+        out, at = np.zeros(len(used)), 0
+        for features, sizes in blocks:
+            out += np.bincount(features, np.repeat(errors[at : at + len(sizes)], sizes), len(used))
+            at += len(sizes)
+        return out
 
+    # Frequent features are scaled down, so that one step length suits all.
+    scale = np.minimum(1 / np.sqrt(np.maximum(pull(np.ones(n)), 1) / max(n, 1)), 20.0)
     weights, theta = np.zeros(len(used)), np.log((1 - share) / share)
     look, theta_look, pace = weights.copy(), theta.copy(), 1.0
     norm, length = np.ones(len(used)) / np.sqrt(max(len(used), 1)), 1.0
     for _ in range(12):
-        norm = pull(scores(norm))
+        norm = scale * pull(scores(scale * norm))
         length = np.linalg.norm(norm) or 1.0
         norm /= length
     step = 1 / (0.25 * cuts * (length / max(n, 1) + 1))
     for _ in range(steps if n else 0):
-        score = scores(look)
+        score = scores(scale * look)
         wrong = 1 / (1 + np.exp(np.clip(theta_look - score[:, None], -500, 500))) - above
-        slope = pull(wrong.sum(1)) / n
+        slope = scale * pull(wrong.sum(1)) / n
         moved = look - step * slope
         new = np.sign(moved) * np.maximum(np.abs(moved) - step * sparsity * scale, 0)
         new_theta = np.sort(theta_look + step * wrong.mean(0))
@@ -154,7 +173,7 @@ def fit_grades(
         momentum = (pace - 1) / faster
         look, theta_look = new + momentum * (new - weights), new_theta + momentum * (new_theta - theta)
         weights, theta, pace = new, new_theta, faster
-    full = np.zeros(size)
+    full = np.zeros((1 << bits) + _SHAPES * _BINS)
     full[used] = weights * scale
     return GradeModel(full, theta, bits)
 
@@ -195,13 +214,18 @@ def train_quality(docs: DataFrame, graded: DataFrame, max_rows: int = MAX_TRAINI
     # Ids may repeat among the documents, so the bound is set on the rows once more.
     table = describe_texts(labelled, "features array<int>", describe, ("doc_id", "grade")).limit(2 * max_rows).toArrow()
     # Rows arrive in any order; sorting makes the fit the same each time.
-    table = table.sort_by("doc_id")
-    grades, lists = table["grade"].to_numpy().astype(np.int64), table["features"].combine_chunks()
-    del table
-    rows = np.repeat(np.arange(len(grades), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
-    features = lists.flatten().to_numpy()
-    del lists
-    return fit_grades(rows, features, grades, bits)
+    order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
+    grades = table["grade"].to_numpy()[order].astype(np.int64)
+    texts = [
+        chunk.values.to_numpy()[start:end]
+        for chunk in table["features"].chunks
+        for start, end in pairwise(chunk.offsets.to_numpy().tolist())
+    ]
+    used, blocks = frequent_features([texts[i] for i in order], (1 << bits) + _SHAPES * _BINS)
+    # The fit needs the blocks alone; the collected rows would double its memory.
+    del table, texts
+    pa.default_memory_pool().release_unused()
+    return fit_grades(used, blocks, grades, bits)
 
 
 def grade_texts(docs: DataFrame, model: GradeModel, min_chance: float = MIN_CHANCE) -> DataFrame:

@@ -1,10 +1,11 @@
 """Removal of passages that repeat an earlier document, by winnowed hashes of lines.
 
-From each line on, the shortest run of lines with ``min_words`` words is a window. The lowest line hash
-of a window is its fingerprint, placed at that line whichever text the window stands in. Windows with
-equal fingerprint and equal lines are copies of the first such window of the corpus, and copies that
-touch or overlap extend each other into the whole repeated run. So no repeated run of ``min_words``
-words or more is missed, and no shorter one is touched.
+The shortest run of lines with ``min_words`` words from a line on is a window, and so is the shortest one
+of two lines or more up to a line. The lowest line hash of a window is its fingerprint, whichever text the
+window stands in. Windows with equal fingerprint and equal lines are copies of the first such window of the
+corpus. Those that start at a line reach the beginning of every repeated run, those that end at one reach
+its end, and together they cover it, blank lines between long ones too. So every repeated run of
+``min_words`` words or more goes as a whole, and no shorter one is touched.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def line_windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every window of ``min_words`` words: its document, first and last line, fingerprint and hash."""
+    """Every window of ``min_words`` words, once: its document, first and last line, fingerprint and hash."""
     lines = (
         _keyed(docs.select("doc_id", "text").where(F.col("text").isNotNull()))
         .select(*_KEY, F.posexplode(F.split("text", "\n", -1)).alias("line", "_content"))
@@ -42,18 +43,30 @@ def line_windows(docs: DataFrame, min_words: int) -> DataFrame:
     so_far = Window.partitionBy(*_KEY).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*_KEY)
     ahead = Window.partitionBy(*_KEY).orderBy("before").rangeBetween(0, min_words - 1)
+    # Counting fewer words than a window needs for each line, windows up to a line have two lines or more.
+    most = max(min_words - 1, 1)
+    up_to = Window.partitionBy(*_KEY).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    behind = Window.partitionBy(*_KEY).orderBy("after").rangeBetween(-most, 0)
+
+    def window(over):
+        return F.struct(
+            F.min("line").over(over).alias("first"),
+            F.max("line").over(over).alias("last"),
+            F.min("hash").over(over).alias("fingerprint"),
+            F.xxhash64(F.collect_list("hash").over(over)).alias("window"),
+        )
+
+    # A window that has enough words without its last line is not the shortest from its first line on.
+    ends_later = F.col("before") - F.min("before").over(behind) >= min_words
     return (
         lines.withColumn("before", F.coalesce(F.sum("words").over(so_far), F.lit(0)))
-        .withColumn("total", F.sum("words").over(whole))
-        .withColumns(
-            {
-                "fingerprint": F.min(F.struct("hash", "line")).over(ahead),
-                "window": F.xxhash64(F.collect_list("hash").over(ahead)),
-                "last": F.max("line").over(ahead),
-            }
+        .withColumns({"after": F.sum(F.least("words", F.lit(most))).over(up_to), "total": F.sum("words").over(whole)})
+        .select(
+            *_KEY,
+            F.when(F.col("total") - F.col("before") >= min_words, window(ahead)).alias("_from"),
+            F.when(ends_later, window(behind)).alias("_to"),
         )
-        .where(F.col("total") - F.col("before") >= min_words)
-        .select(*_KEY, F.col("line").alias("first"), "last", F.col("fingerprint.hash").alias("fingerprint"), "window")
+        .select(*_KEY, F.inline(F.array_compact(F.array("_from", "_to"))))
     )
 
 
@@ -68,7 +81,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .drop("copies")
     )
     copies = windows.join(earliest, ["fingerprint", "window"]).where(~place.eqNullSafe(F.col("origin")))
-    order = Window.partitionBy(*_KEY).orderBy("first")
+    order = Window.partitionBy(*_KEY).orderBy("first", "last")
     apart = F.col("first") > F.coalesce(F.lag("last").over(order), F.lit(-2)) + 1
     return (
         copies.select(*_KEY, "first", "last")

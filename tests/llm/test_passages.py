@@ -24,7 +24,6 @@ def without_repeats(docs, least):
                     if run in seen:
                         gone.update(range(worded[a], worded[b] + 1))
                     seen.add(run)
-                    break
         out[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
     return out
 
@@ -41,6 +40,12 @@ def test_deletes_exactly_the_runs_that_came_before(spark, least):
     assert {r["doc_id"]: r["text"] for r in made} == expected
 
 
+def test_copies_go_to_their_last_line(spark):
+    text = "\n".join(" ".join(f"{name}{i}" for i in range(n)) for name, n in [("a", 60), ("b", 10), ("c", 2)])
+    docs = spark.createDataFrame([(1, text), (2, text), (3, f"new\n{text}\nother")], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_passages(docs).collect()} == {1: text, 2: "", 3: "new\nother"}
+
+
 def test_keeps_other_columns_and_clean_texts(spark):
     rows = [(1, "one two three\nfour", "x", 7), (2, "five six\n\nseven ", None, 8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, hash string, line int")

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from tablewise.llm.language import fit_languages, predict_language
 from tablewise.llm.packing import bucket_lengths, pack_by_length
 from tablewise.llm.quality import grade_texts, train_quality
 from tablewise.llm.repetition import judge_repetition
-from tablewise.llm.secrets import scan_secrets
+from tablewise.llm.secrets import find_secrets, scan_secrets
 from tablewise.llm.sharding import shard_by_bytes
 from tablewise.llm.token_trees import Edit, build_token_trees, edit_documents
 from tablewise.llm.tokens import encoding, rank_path
@@ -88,6 +89,24 @@ def test_secret_spans(spark, odd, nothing):
     assert scan_secrets(nothing).count() == 0
 
 
+def test_random_strings_of_one_case_and_inside_names():
+    # Made-up keys for this test.
+    pick, encode = random.Random(7), encoding(rank_path()).encode_ordinary
+    key, lower = ("".join(pick.choices(letters, k=40)) for letters in (string.ascii_letters + string.digits, string.ascii_lowercase))
+    known = "123E4567-e89b-12d3-a456-426614174000"
+    cases = {
+        lower: [lower],
+        lower.upper(): [lower.upper()],
+        f"api/documentation/reference/download/internationalization/{key}": [key],
+        f"production-database-password-{key[:9]}/{key[9:]}-for-internal-documentation": [f"{key[:9]}/{key[9:]}"],
+        f"documentation/{key}/internationalization/reference/documentation/{lower}": [key, lower],
+        f"{'0f' * 20}/documentation/reference/download/internationalization/{key}": ["0f" * 20, key],
+        f"documentation/reference/v2/{known}/download": [],
+        "internationalization_of_words/and-their-documentation": [],
+    }
+    assert {text: [text[a:b] for a, _, b in find_secrets(text, encode)] for text in cases} == cases
+
+
 def test_repetition_counts_equal_brute_force(spark, odd, nothing):
     pick = random.Random(2)
     texts = ["".join(pick.choice(["a", "b", "é#", "日"]) + pick.choice(" \n") for _ in range(pick.randint(0, 50))) for _ in range(200)]

@@ -70,9 +70,16 @@ def label_codes(df: DataFrame) -> DataFrame:
     cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string" and f.name != "customerID"]
     long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])).alias("e"))
     levels = long.select("e.column_name", "e.value").filter(F.col("value").isNotNull()).distinct()
-    # One row per (column, level): bounded by the number of levels.
-    w = Window.partitionBy("column_name").orderBy("value")
-    return levels.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    # A column may have as many levels as rows: ranges of them are numbered apart, then shifted by
+    # the levels before. The checkpoint keeps the ranges the same for both sides of the join.
+    dealt = cut_lineage(levels.repartitionByRange("column_name", "value").withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy("column_name").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy("column_name", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    shifts = sizes.select("column_name", "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift"))
+    w = Window.partitionBy("column_name", "_range").orderBy("value")
+    return dealt.join(F.broadcast(shifts), ["column_name", "_range"]).select(
+        "column_name", "value", (F.row_number().over(w) - 1 + F.col("_shift")).cast("int").alias("code")
+    )
 
 
 def one_hot_subscribers(df: DataFrame) -> DataFrame:

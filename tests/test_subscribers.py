@@ -84,3 +84,17 @@ def test_rebalancing_accepts_balanced_classes(spark):
     rows = [(f"c{i}", float(i), float(i % 7), float(i % 3), "Yes" if i < 10 else "No") for i in range(20)]
     points = spark.createDataFrame(rows, ["customerID", *sub.NEIGHBOR_FEATURES, "Churn"])
     assert {r["origin"] for r in sub.smote_enn(points).collect()} <= {"original"}
+
+
+def test_label_codes_of_many_values_are_dealt_over_tasks(spark):
+    rows = [(f"c{i}", f"{i * 7919 % 5000}.5", "Yes" if i % 3 else "No") for i in range(5000)]
+    df = spark.createDataFrame(rows, "customerID string, TotalCharges string, Churn string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        made = sub.label_codes(df).withColumn("task", F.spark_partition_id()).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    for place, name in ((1, "TotalCharges"), (2, "Churn")):
+        codes = made[made.column_name == name].set_index("value")["code"].to_dict()
+        assert codes == {value: i for i, value in enumerate(sorted({r[place] for r in rows}))}
+    assert made[made.column_name == "TotalCharges"].task.nunique() > 1

@@ -5,7 +5,8 @@ from collections import Counter
 
 import numpy as np
 
-from tablewise.llm.lexical_search import best_rows, search_documents
+from tablewise.llm.lexical_search import BENCHMARK_SEARCH_SQL, benchmark_search_query, best_rows, search_documents
+from tests.oracle import assert_same
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -67,3 +68,7 @@ def test_groups_below_the_last_place_are_not_scored():
 def test_empty_tables(spark):
     assert made(spark, [], [("a", "b", 1)]) == []
     assert made(spark, [(1, "b", 1)], []) == []
+
+
+def test_benchmark_search_equals_its_sql(spark, sf001):
+    assert_same(benchmark_search_query(spark, sf001), BENCHMARK_SEARCH_SQL, sf001)

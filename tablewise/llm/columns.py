@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,7 +46,14 @@ def keep_rows(df: DataFrame, accept: Callable[[pa.Array], np.ndarray], text: str
         for batch in batches:
             yield batch.filter(pa.array(accept(batch.column(at)), pa.bool_()))
 
-    return df.mapInArrow(run, df.schema)
+    # Spark's Arrow functions take no column names with dots.
+    plain = df.toDF(*(f"_column_{i}" for i in range(len(df.columns))))
+    return plain.mapInArrow(run, plain.schema).toDF(*df.columns)
+
+
+def quoted(names: list[str]) -> list[Column]:
+    """Columns by name, whatever characters the names hold."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in names]
 
 
 def number_rows(df: DataFrame, group: Column, weight: Column) -> DataFrame:
@@ -55,40 +61,40 @@ def number_rows(df: DataFrame, group: Column, weight: Column) -> DataFrame:
 
     Rows count in the order of the partitions and of the rows inside them. The result has the columns
     of ``df`` plus ``_group`` (int), ``_position`` (rows of the group before this one) and ``_before``
-    (weight of the group before this row). ``df`` is checkpointed first, so that both passes see the
-    same partitions even if executors are lost; only one total per partition and group reaches the driver.
+    (weight of the group before this row). ``df`` is checkpointed first, with the partition of each row,
+    so that numbers stay the same if executors are lost or partitions are merged later on. Only one
+    total per partition and group reaches the driver.
     """
-    fixed = cut_lineage(df.withColumns({"_group": group.cast("int"), "_weight": weight.cast("long")}))
+    fixed = cut_lineage(df.withColumns({"_group": group.cast("int"), "_weight": weight.cast("long"), "_part": F.spark_partition_id()}))
     totals = (
-        fixed.groupBy(F.spark_partition_id().alias("part"), "_group")
+        fixed.groupBy("_part", "_group")
         .agg(F.count("*").alias("rows"), F.sum("_weight").alias("weight"))
         .toPandas()
-        .sort_values(["_group", "part"])
+        .sort_values(["_group", "_part"])
     )
     sums = totals.groupby("_group")[["rows", "weight"]].cumsum() - totals[["rows", "weight"]]
-    offsets: dict[int, dict[int, tuple[int, int]]] = {}
-    for part, key, rows, total in zip(totals["part"], totals["_group"], sums["rows"], sums["weight"], strict=True):
-        offsets.setdefault(int(part), {})[int(key)] = (int(rows), int(total))
+    keys = zip(totals["_part"].tolist(), totals["_group"].tolist(), strict=True)
+    offsets = dict(zip(keys, zip(sums["rows"].tolist(), sums["weight"].tolist(), strict=True), strict=True))
     shared = df.sparkSession.sparkContext.broadcast(offsets)
+    dropped = ("_weight", "_part")
     schema = T.StructType(
-        [f for f in fixed.schema.fields if f.name != "_weight"]
+        [f for f in fixed.schema.fields if f.name not in dropped]
         + [T.StructField("_position", T.LongType()), T.StructField("_before", T.LongType())]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached = dict(shared.value.get(TaskContext.get().partitionId(), {}))
+        reached: dict[tuple[int, int], tuple[int, int]] = {}
         for batch in batches:
-            groups = batch.column("_group").to_numpy(zero_copy_only=False)
-            weights = batch.column("_weight").to_numpy(zero_copy_only=False)
+            parts, groups, weights = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("_part", "_group", "_weight"))
             position, before = np.zeros(len(groups), np.int64), np.zeros(len(groups), np.int64)
-            for key in np.unique(groups).tolist():
-                at = np.flatnonzero(groups == key)
-                rows, total = reached[key]
+            for key in set(zip(parts.tolist(), groups.tolist(), strict=True)):
+                at = np.flatnonzero((parts == key[0]) & (groups == key[1]))
+                rows, total = reached.get(key) or shared.value[key]
                 sums = np.cumsum(weights[at])
                 position[at] = rows + np.arange(len(at))
                 before[at] = total + sums - weights[at]
                 reached[key] = (rows + len(at), total + int(sums[-1]))
-            names = [n for n in batch.schema.names if n != "_weight"]
+            names = [n for n in batch.schema.names if n not in dropped]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(n) for n in names), pa.array(position), pa.array(before)],
                 names=[*names, "_position", "_before"],

@@ -12,17 +12,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.llm.columns import describe_texts
 from tablewise.llm.words import TextSlice, byte_set, text_slices
+from tablewise.session import cut_lineage
 from tablewise.sources.tables import read_table
 
 ORDER = 3
-#: Byte sequences (of all languages together) that the trees keep, the most frequent first; what
-#: they leave out is coded through shorter contexts. It bounds what is broadcast.
-MAX_NODES = 4_000_000
+#: Byte sequences that the tree of one language keeps, the most frequent ones; others are coded
+#: through shorter contexts. It bounds what is broadcast: 16 bytes a sequence and language.
+MAX_NODES = 250_000
 UNKNOWN = "und"
 
 _LETTERS = byte_set((0x41, 0x5A), (0x61, 0x7A))
@@ -86,87 +87,107 @@ def count_contexts(docs: DataFrame, lang: str = "lang") -> DataFrame:
     return rows.mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-class LanguageModel:
-    """Code lengths of bytes after their contexts, for all languages, frozen after training."""
+def frequent_contexts(counts: DataFrame, max_nodes: int) -> DataFrame:
+    """Sequences of one to four bytes (lang, length, gram, n), at most ``max_nodes`` a language.
 
-    def __init__(self, lang: np.ndarray, gram: np.ndarray, n: np.ndarray):
-        names, code = np.unique(lang.astype(str), return_inverse=True) if len(lang) else (np.zeros(0, str), lang)
-        self.langs = names.tolist()
+    Each language has a least count of its own, whatever the others hold; single bytes always stay.
+    """
+    grams = [F.struct(F.lit(k).alias("length"), F.col("gram").bitwiseAND((1 << (8 * k)) - 1).alias("gram")) for k in range(1, ORDER + 2)]
+    every = counts.select("lang", "n", F.inline(F.array(*grams))).groupBy("lang", "length", "gram").agg(F.sum("n").alias("n"))
+    every = cut_lineage(every)
+    falling = Window.partitionBy("lang").orderBy(F.desc("n"))
+    least = (
+        every.groupBy("lang", "n")
+        .agg(F.count("*").alias("nodes"))
+        .withColumn("nodes", F.sum("nodes").over(falling))
+        .where(F.col("nodes") <= max_nodes)
+        .groupBy("lang")
+        .agg(F.min("n").alias("least"))
+    )
+    return every.join(least, "lang", "left").where("length = 1 OR n >= least").drop("least")
+
+
+class ContextTree:
+    """Code lengths of bytes after their contexts in one language, frozen after training."""
+
+    def __init__(self, length: np.ndarray, gram: np.ndarray, n: np.ndarray):
         self.grams: list[np.ndarray] = [np.zeros(1, np.int64)]
-        self.bits: list[np.ndarray] = [np.full((len(names), 1), 8.0, np.float32)]
+        self.bits: list[np.ndarray] = [np.full(1, 8.0, np.float32)]
         self.contexts: list[np.ndarray] = [np.zeros(0, np.int64)]
-        self.escapes: list[np.ndarray] = [np.zeros((len(names), 0), np.float32)]
-        for length in range(1, ORDER + 2):
-            cut = gram & ((1 << (8 * length)) - 1)
-            grams, at = np.unique(cut, return_inverse=True)
+        self.escapes: list[np.ndarray] = [np.zeros(0, np.float32)]
+        for size in range(1, ORDER + 2):
+            order = np.flatnonzero(length == size)
+            order = order[np.argsort(gram[order])]
+            grams, count = gram[order], n[order]
             contexts, context = np.unique(grams >> 8, return_inverse=True)
-            bits = np.empty((len(names), len(grams)), np.float32)
-            escapes = np.empty((len(names), len(contexts)), np.float32)
-            for k in range(len(names)):
-                own = code == k
-                count = np.bincount(at[own], n[own], len(grams))
-                total = np.bincount(context, count, len(contexts))
-                kinds = np.bincount(context, count > 0, len(contexts))
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    escapes[k] = np.where(kinds > 0, np.log2((total + kinds) / kinds), 0)
-                    seen = np.log2((total + kinds)[context] / count)
-                shorter = self._find(length - 1, grams & ((1 << (8 * (length - 1))) - 1))[1]
-                bits[k] = np.where(count > 0, seen, escapes[k][context] + self.bits[-1][k][shorter])
+            total = np.bincount(context, count, len(contexts))
+            kinds = np.bincount(context, minlength=len(contexts))
             self.grams.append(grams)
-            self.bits.append(bits)
+            self.bits.append(np.log2((total + kinds)[context] / count).astype(np.float32))
             self.contexts.append(contexts)
-            self.escapes.append(escapes)
+            self.escapes.append(np.log2((total + kinds) / kinds).astype(np.float32))
         # Direct slots for the longest sequences; those that lose their slot are found by search.
         longest = self.grams[-1]
-        self.shift = np.uint32(32 - min(24, max(8, int(len(longest)).bit_length() + 4)))
+        self.shift = np.uint32(32 - min(24, max(8, int(len(longest)).bit_length() + 3)))
         self.slots = np.zeros(1 << (32 - int(self.shift)), np.int32)
         self.slots[self._slot(longest.astype(np.uint32))] = np.arange(len(longest))
+        self.longest = np.append(longest, -1)
 
     def _slot(self, grams: np.ndarray) -> np.ndarray:
         return (grams * np.uint32(0x9E3779B1)) >> self.shift
 
-    def _find(self, length: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known = self.grams[length]
-        at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-        return known[at] == grams, at
-
-    def _rare_bits(self, k: int, grams: np.ndarray) -> np.ndarray:
+    def _rare_bits(self, grams: np.ndarray) -> np.ndarray:
         """Bits of sequences that need not be known whole, through ever shorter contexts."""
         total = np.zeros(len(grams), np.float32)
         rest = np.arange(len(grams))
-        for length in range(ORDER + 1, -1, -1):
-            cut = grams[rest] & ((1 << (8 * length)) - 1)
-            known, at = self._find(length, cut)
-            total[rest[known]] += self.bits[length][k][at[known]]
+        for size in range(ORDER + 1, -1, -1):
+            cut = grams[rest] & ((1 << (8 * size)) - 1)
+            at = np.minimum(np.searchsorted(self.grams[size], cut), len(self.grams[size]) - 1)
+            known = self.grams[size][at] == cut if len(self.grams[size]) else np.zeros(len(cut), bool)
+            total[rest[known]] += self.bits[size][at[known]]
             rest, cut = rest[~known], cut[~known]
             if not len(rest):
                 break
-            contexts = self.contexts[length]
-            near = np.minimum(np.searchsorted(contexts, cut >> 8), len(contexts) - 1)
-            total[rest] += np.where(contexts[near] == cut >> 8, self.escapes[length][k][near], 0)
+            contexts = self.contexts[size]
+            if len(contexts):
+                near = np.minimum(np.searchsorted(contexts, cut >> 8), len(contexts) - 1)
+                total[rest] += np.where(contexts[near] == cut >> 8, self.escapes[size][near], 0)
         return total
 
+    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
+        """Bits of every byte, given with the three before it."""
+        at = self.slots[self._slot(grams)]
+        rare = np.flatnonzero(self.longest[at] != grams)
+        bits = np.append(self.bits[-1], np.float32(0))[at]
+        # The same rare sequences return often.
+        kinds, of = np.unique(grams[rare], return_inverse=True)
+        bits[rare] = self._rare_bits(kinds.astype(np.int64))[of]
+        return bits
+
+
+class LanguageModel:
+    """The context trees of all languages."""
+
+    def __init__(self, lang: np.ndarray, length: np.ndarray, gram: np.ndarray, n: np.ndarray):
+        names, code = np.unique(lang.astype(str), return_inverse=True) if len(lang) else (np.zeros(0, str), lang)
+        self.langs = names.tolist()
+        self.trees = [ContextTree(length[code == k], gram[code == k], n[code == k]) for k in range(len(names))]
+
     def code_lengths(self, text: TextSlice) -> np.ndarray:
         """Bits of every text of a slice under every language: one row per language."""
         out = np.zeros((len(self.langs), text.rows))
         filled = np.flatnonzero(np.diff(text.offsets))
-        if not len(filled) or not self.langs:
-            return out
-        grams = byte_contexts(text)
-        at = self.slots[self._slot(grams)]
-        rare = np.flatnonzero(self.grams[-1].astype(np.uint32)[at] != grams)
-        rare_grams = grams[rare].astype(np.int64)
-        for k in range(len(self.langs)):
-            bits = self.bits[-1][k][at]
-            bits[rare] = self._rare_bits(k, rare_grams)
-            out[k, filled] = np.add.reduceat(bits, text.offsets[filled], dtype=np.float64)
+        if len(filled) and self.langs:
+            grams = byte_contexts(text)
+            for k, tree in enumerate(self.trees):
+                out[k, filled] = np.add.reduceat(tree.code_lengths(grams), text.offsets[filled], dtype=np.float64)
         return out
 
 
 def fit_languages(docs: DataFrame, lang: str = "lang", max_nodes: int = MAX_NODES) -> LanguageModel:
-    """Context trees of all languages from every labelled text; only distinct byte sequences reach the driver."""
-    rows = count_contexts(docs, lang).orderBy(F.desc("n"), "gram", "lang").limit(max_nodes).toArrow()
-    return LanguageModel(*(rows[c].to_numpy() for c in ("lang", "gram", "n")))
+    """A context tree per language from every labelled text; ``max_nodes`` bounds each tree alone."""
+    rows = frequent_contexts(count_contexts(docs, lang), max_nodes).toArrow()
+    return LanguageModel(*(rows[c].to_numpy() for c in ("lang", "length", "gram", "n")))
 
 
 def has_letter(text: TextSlice) -> np.ndarray:
@@ -182,7 +203,8 @@ def predict_language(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...
     """The ``keep`` columns, lang_pred and score (the language's share of the likelihood, 0 to 1).
 
     Null texts and texts without a letter get 'und' and score 0, as does everything if no language was
-    learned. Of languages that code a text equally well, the first by name wins.
+    learned. Of languages that code a text equally well, the first by name wins. Texts of any length are
+    coded whole; repeated rows are each predicted, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

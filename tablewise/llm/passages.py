@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewise.llm.columns import quoted
 from tablewise.session import cut_lineage
 from tablewise.sources.tables import read_table
 
@@ -94,42 +95,49 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Delete from every document the runs of lines, ``min_words`` words or longer, that came earlier.
-
-    Earlier means a lower doc_id (null first), or further up in the same text. Returns the columns of
-    ``docs`` with the text that is left, then n_removed_lines. Texts without such runs stay exactly as
-    they are, null ones too; a text that repeats throughout becomes empty. Rows equal in doc_id and text
-    count as one document and get the same text. Lines without words never count and go only with
-    the lines around them.
-    """
-    names = docs.columns
+def _without_repeats(docs: DataFrame, min_words: int) -> DataFrame:
+    """The rows of ``docs`` as _row, with the _text that is left of each and the number of lines _removed."""
     runs = repeated_runs(docs, min_words).withColumnsRenamed({"_doc": "_run_doc", "_text_hash": "_run_hash"})
-    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("_row"), F.col("doc_id"), F.col("text"))
+    keyed = docs.select(F.struct(*quoted(docs.columns)).alias("_row"), F.col("doc_id"), F.col("text"))
     joined = _keyed(keyed).join(
         runs, F.col("_doc").eqNullSafe(F.col("_run_doc")) & (F.col("_text_hash") == F.col("_run_hash")), "left"
     )
     lines = F.split("text", "\n", -1)
     left = F.filter(lines, lambda _, i: ~F.exists("_runs", lambda run: i.between(run["first"], run["last"])))
     made = joined.withColumn("_left", F.when(F.col("_runs").isNotNull(), left))
-    text = F.when(F.col("_left").isNull(), F.col("text")).otherwise(F.array_join("_left", "\n"))
-    removed = F.when(F.col("_left").isNull(), 0).otherwise(F.size(lines) - F.size("_left"))
     return made.select(
-        *(text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in names if c != "n_removed_lines"),
-        removed.cast("long").alias("n_removed_lines"),
+        "_row",
+        F.when(F.col("_left").isNull(), F.col("text")).otherwise(F.array_join("_left", "\n")).alias("_text"),
+        F.when(F.col("_left").isNull(), 0).otherwise(F.size(lines) - F.size("_left")).cast("long").alias("_removed"),
     )
 
 
+def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Delete from every document the runs of lines, ``min_words`` words or longer, that came earlier.
+
+    Earlier means a lower doc_id (null first), or further up in the same text. Returns the columns of
+    ``docs`` with the text that is left, then n_removed_lines, which takes the place of a column of that
+    name. Texts without such runs stay exactly as they are, null ones too; a text that repeats throughout
+    becomes empty. Rows equal in doc_id and text count as one document and get the same text. Lines
+    without words never count and go only with the lines around them. Texts of any length are compared
+    whole, and an empty table gives no rows.
+    """
+    made = _without_repeats(docs, min_words)
+    kept = [F.col("_text").alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns if c != "n_removed_lines"]
+    return made.select(*kept, F.col("_removed").alias("n_removed_lines"))
+
+
 def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``remove_repeated_passages`` for a corpus: the columns of ``docs``, without documents left empty by it.
+    """The columns of ``docs``, without repeated passages and without documents left empty by that.
 
-    A column n_chars follows the new text.
+    What is repeated is told as by ``remove_repeated_passages``. A column n_chars follows the new text.
     """
-    made = remove_repeated_passages(docs, min_words).where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    made = _without_repeats(docs, min_words).where((F.col("_removed") == 0) | F.col("_text").rlike(r"[^\x20\x09-\x0D]"))
+    new = {"text": F.col("_text")}
     if "n_chars" in docs.columns:
-        size = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        made = made.withColumn("n_chars", F.when(F.col("n_removed_lines") > 0, size).otherwise(F.col("n_chars")))
-    return made.select(docs.columns)
+        size = F.char_length("_text").cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.col("_removed") > 0, size).otherwise(F.col("_row")["n_chars"])
+    return made.select(*(new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns))
 
 
 def document_passages_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -193,7 +193,7 @@ def train_quality(docs: DataFrame, graded: DataFrame, max_rows: int = MAX_TRAINI
 
     The rows are those with the lowest checksum of doc_id, so the choice does not depend on the order
     or place of the data. Ids that are null, and grades that are null, are passed over; of several
-    grades for one id the lowest counts.
+    grades or texts for one id the least counts. Without graded documents, all texts get the same chances.
     """
     chosen = (
         graded.where(F.col("doc_id").isNotNull() & F.col("grade").isNotNull())
@@ -202,7 +202,7 @@ def train_quality(docs: DataFrame, graded: DataFrame, max_rows: int = MAX_TRAINI
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
 
     def describe(batch: pa.RecordBatch) -> dict:
         lists: list[np.ndarray] = []
@@ -211,8 +211,7 @@ def train_quality(docs: DataFrame, graded: DataFrame, max_rows: int = MAX_TRAINI
             lists += np.split(feature.astype(np.int32), np.searchsorted(row, np.arange(1, text.rows)))
         return {"features": pa.array(lists, pa.list_(pa.int32()))}
 
-    # Ids may repeat among the documents, so the bound is set on the rows once more.
-    table = describe_texts(labelled, "features array<int>", describe, ("doc_id", "grade")).limit(2 * max_rows).toArrow()
+    table = describe_texts(labelled, "features array<int>", describe, ("doc_id", "grade")).toArrow()
     # Rows arrive in any order; sorting makes the fit the same each time.
     order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
     grades = table["grade"].to_numpy()[order].astype(np.int64)

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tablewise.llm.passages import remove_repeated_passages
+from tablewise.llm.passages import drop_repeated_passages, remove_repeated_passages
 
 
 def without_repeats(docs, least):
@@ -54,5 +54,17 @@ def test_keeps_other_columns_and_clean_texts(spark):
     assert sorted(tuple(r)[:4] for r in made.collect()) == rows
 
 
+def test_clashing_and_dotted_names_stay(spark):
+    rows = [(1, "a b c", 77, "x"), (2, "a b c", 78, "y"), (3, "d e f", 79, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_removed_lines int, `a.b` string")
+    assert sorted(tuple(r) for r in drop_repeated_passages(docs, 3).collect()) == [rows[0], rows[2]]
+
+
+def test_very_long_texts(spark):
+    long = "\n".join(f"line {i} of a very long text" for i in range(30_000))
+    docs = spark.createDataFrame([(1, long), (2, f"new\n{long}")], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_passages(docs).collect()} == {1: long, 2: "new"}
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0

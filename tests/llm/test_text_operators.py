@@ -2,14 +2,16 @@ import hashlib
 import random
 import re
 import string
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tablewise.llm.decontamination import find_benchmark_matches
-from tablewise.llm.language import fit_languages, predict_language
+from tablewise.llm.language import document_language_query, fit_languages, predict_language
 from tablewise.llm.packing import bucket_lengths, pack_by_length
 from tablewise.llm.quality import grade_texts, train_quality
 from tablewise.llm.repetition import judge_repetition
@@ -45,6 +47,28 @@ def test_shards_are_contiguous_and_balanced(spark, odd, nothing):
     assert shard_by_bytes(nothing).count() == 0
 
 
+def test_places_hold_when_partitions_are_merged(spark):
+    docs = spark.createDataFrame([(i, "word " * (i % 50)) for i in range(2000)], "doc_id long, text string").repartition(8)
+    for place in (shard_by_bytes, lambda d: pack_by_length(d, buckets=4, batch_tokens=512)):
+        made = place(docs)
+        rows = sorted(made.collect())
+        assert sorted(made.coalesce(1).collect()) == sorted(made.limit(0).union(made).collect()) == rows
+        assert sorted(spark.range(5).select(*(F.lit(None).alias(c) for c in made.columns)).union(made).where("doc_id IS NOT NULL").collect()) == rows
+    assert len({(r["bucket"], r["batch"], r["place"]) for r in rows}) == 2000
+
+
+def test_shards_equal_those_of_one_running_sum(spark):
+    pick = random.Random(8)
+    rows = [(i, pick.choice([None, "", "é" * pick.randint(1, 30), "abc" * pick.randint(1, 9)])) for i in range(400)]
+    size = lambda text: len((text or "").encode()) + 1
+    total, before, slots, want = sum(size(t) for _, t in rows), 0, Counter(), []
+    for i, text in rows:
+        shard = (2 * before + size(text)) * 8 // (2 * total)
+        want.append((i, size(text), None if text is None else zlib.crc32(text.encode()), "bytes", shard, slots[shard], None))
+        before, slots[shard] = before + size(text), slots[shard] + 1
+    assert sorted(tuple(r) for r in shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()) == want
+
+
 def test_bucket_lengths_are_optimal():
     pick = random.Random(1)
     for _ in range(60):
@@ -177,6 +201,29 @@ def test_language_of_held_out_texts(spark, odd, nothing):
     assert {r["lang_pred"] for r in predict_language(odd, fit_languages(nothing)).collect()} == {"und"}
 
 
+def test_a_large_language_leaves_a_small_one_its_tree(spark):
+    pick = random.Random(9)
+    noise = lambda letters, n: "".join(pick.choices(letters, k=n))
+    rows = [(i, noise("abcdefghijklmnop", 2000), "large") for i in range(300)] + [(1000 + i, noise("abcd", 40), "small") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    alone = fit_languages(docs.where("lang = 'small'"), max_nodes=600).trees[0]
+    model = fit_languages(docs, max_nodes=600)
+    assert all(len(x) for x in alone.grams) and max(sum(len(x) for x in tree.grams) for tree in model.trees) <= 857
+    assert all((a == b).all() for a, b in zip(alone.grams, model.trees[1].grams, strict=True))
+    asked = [(i, noise("abcd", 60), None) for i in range(50)] + [(100 + i, noise("abcdefghijklmnop", 60), None) for i in range(50)]
+    told = predict_language(spark.createDataFrame(asked, docs.schema), model).collect()
+    assert all(r["lang_pred"] == ("small" if r["doc_id"] < 100 else "large") for r in told)
+
+
+def test_held_out_documents_teach_nothing(spark, scratch):
+    held = [i for i in range(400) if zlib.crc32(str(i).encode()) % 4 == 2]
+    rows = [(i, "ka to mi " * 5, "secret" if i in held else "open") for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    made = document_language_query(spark, scratch).collect()
+    assert sorted(r["doc_id"] for r in made if r["held_out"]) == held
+    assert {r["lang_pred"] for r in made} == {"open"}
+
+
 def test_grades_of_held_out_texts(spark, odd, nothing):
     pick = random.Random(6)
     marks = {0: ["awful", "nasty"], 1: ["meh", "dull"], 2: ["fine", "good"]}

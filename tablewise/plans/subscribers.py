@@ -5,6 +5,7 @@ classifier reported before and after rebalancing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -32,6 +33,10 @@ NEIGHBOR_FEATURES = ["tenure", "MonthlyCharges", "SeniorCitizen"]
 SEED = 42
 
 
+def _c(name: str):
+    return F.col(f"`{name}`")
+
+
 def load_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SUBSCRIBERS)
 
@@ -103,9 +108,11 @@ def numeric_points(df: DataFrame) -> DataFrame:
     return df.select("customerID", *[F.col(c).cast("double").alias(c) for c in NEIGHBOR_FEATURES], "Churn")
 
 
-def edited_neighbors(points: DataFrame, id_col: str = "customerID", label: str = "Churn", k: int = 3) -> DataFrame:
-    """Rows whose k nearest other rows all share their label (Wilson's editing)."""
-    nn = nearest_neighbors(points, points, id_col, NEIGHBOR_FEATURES, k, keep=[label])
+def edited_neighbors(
+    points: DataFrame, features: Sequence[str] = NEIGHBOR_FEATURES, id_col: str = "customerID", label: str = "Churn", k: int = 3
+) -> DataFrame:
+    """Rows whose k nearest other rows over ``features`` all share their label (Wilson's editing)."""
+    nn = nearest_neighbors(points, id_col, features, k, keep=[label])
     agree = nn.groupBy(id_col).agg(F.count(F.lit(1)).alias("__n"), F.bool_and(F.col(label).isNotNull()).alias("__x"),
                                    F.collect_set(label).alias("__labels"))
     own = points.select(id_col, F.col(label).alias("__own"))
@@ -115,19 +122,18 @@ def edited_neighbors(points: DataFrame, id_col: str = "customerID", label: str =
     return points.join(ok, id_col, "left_semi")
 
 
-def smote(points: DataFrame, id_col: str = "customerID", label: str = "Churn", k: int = 5, seed: int = SEED,
-          carry: list[str] | None = None) -> DataFrame:
+def smote(
+    points: DataFrame, features: Sequence[str] = NEIGHBOR_FEATURES, id_col: str = "customerID", label: str = "Churn", k: int = 5, seed: int = SEED
+) -> DataFrame:
     """Original rows plus synthetic minority rows p + u (q - p) until the classes match.
 
     p runs over the minority rows in hash order, each getting an equal share of the
     m - k new points (the first (m - k) mod k one more); q is one of p's k nearest
-    minority neighbours and u in [0, 1), both chosen by hashing (seed, p, j). Columns in
-    ``carry`` are copied from p.
+    minority neighbours over ``features`` and u in [0, 1), both chosen by hashing (seed, p, j).
     """
-    carry = carry or []
     counts = {r[label]: r["count"] for r in points.groupBy(label).count().collect()}
-    out_cols = [id_col, *NEIGHBOR_FEATURES, label, *carry, "origin"]
-    base = points.withColumn("origin", F.lit("original")).select(*out_cols, F.col(id_col).alias("__sid"))
+    out_cols = [id_col, *features, label, "origin"]
+    base = points.withColumn("origin", F.lit("original")).select(*map(_c, out_cols), F.col(id_col).alias("__sid"))
     if len(counts) < 2:
         return base
     minority = min(counts, key=lambda c: (counts[c], c))
@@ -136,7 +142,7 @@ def smote(points: DataFrame, id_col: str = "customerID", label: str = "Churn", k
     if extra == 0 or n_min < 2:
         return base
     mins = points.filter(F.col(label) == minority)
-    nn = nearest_neighbors(mins, mins, id_col, NEIGHBOR_FEATURES, k)
+    nn = nearest_neighbors(mins, id_col, features, k)
     nbrs = nn.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("rank", "neighbor_id"))).alias("__nb"))
     ordered = row_index(mins.withColumn("__h", hash60(seed, [id_col])), "__h", out="__i")
     per, rest = divmod(extra, n_min)
@@ -148,23 +154,25 @@ def smote(points: DataFrame, id_col: str = "customerID", label: str = "Churn", k
     pick = F.get(F.col("__nb"), (hj % F.size("__nb")).cast("int")).getField("neighbor_id")
     u = (F.shiftright(hash60(f"{seed}:u", [id_col, "__j"]), 8) / F.lit(float(1 << 52)))
     gen = gen.select("*", pick.alias("__q"), u.alias("__u"))
-    qpts = points.select(F.col(id_col).alias("__q"), *[F.col(c).alias(f"__q_{c}") for c in NEIGHBOR_FEATURES])
-    joined = gen.join(qpts, "__q")
-    synth = joined.select(
-        F.lit(None).cast("string").alias(id_col),
-        *[(F.col(c) + F.col("__u") * (F.col(f"__q_{c}") - F.col(c))).alias(c) for c in NEIGHBOR_FEATURES],
+    # Features travel as arrays: one expression whatever their number.
+    vector = F.array(*[_c(c).cast("double") for c in features])
+    qpts = points.select(F.col(id_col).alias("__q"), vector.alias("__to"))
+    joined = gen.withColumn("__from", vector).join(qpts, "__q")
+    between = F.zip_with("__from", "__to", lambda p, q: p + F.col("__u") * (q - p))
+    synth = joined.select(id_col, "__j", between.alias("__new")).select(
+        F.lit(None).cast(points.schema[id_col].dataType).alias(id_col),
+        *[F.col("__new")[i].alias(c) for i, c in enumerate(features)],
         F.lit(minority).alias(label),
-        *[F.col(c) for c in carry],
         F.lit("synthetic").alias("origin"),
         F.concat(F.lit("~synthetic-"), F.col(id_col), F.lit("-"), F.col("__j").cast("string")).alias("__sid"),
     )
-    return base.unionByName(synth.select(*out_cols, "__sid"))
+    return base.unionByName(synth)
 
 
-def smote_enn(points: DataFrame, seed: int = SEED, carry: list[str] | None = None) -> DataFrame:
+def smote_enn(points: DataFrame, features: Sequence[str] = NEIGHBOR_FEATURES, seed: int = SEED) -> DataFrame:
     """SMOTE, a checkpoint to cut lineage, then edited nearest neighbours on all rows."""
-    grown = cut_lineage(smote(points, seed=seed, carry=carry))
-    kept = edited_neighbors(grown.withColumnRenamed("customerID", "__orig").withColumnRenamed("__sid", "customerID"))
+    grown = cut_lineage(smote(points, features, seed=seed))
+    kept = edited_neighbors(grown.withColumnRenamed("customerID", "__orig").withColumnRenamed("__sid", "customerID"), features)
     return kept.withColumnRenamed("customerID", "__sid").withColumnRenamed("__orig", "customerID").drop("__sid")
 
 
@@ -187,12 +195,9 @@ def churn_study(df: DataFrame, seed: int = SEED) -> DataFrame:
         reports = []
         plain = tree.fit(prep.transform(train))
         reports.append(classification_report(plain.transform(prep.transform(test)), "label", "prediction").withColumn("variant", F.lit("plain")))
-        # Rebalance the encoded training rows: neighbours over the numeric features,
-        # categorical indicators copied from the base row of each synthetic point.
-        enc_train = enc.transform(train).select("customerID", *[F.col(c).cast("double").alias(c) for c in NEIGHBOR_FEATURES],
-                                                "Churn", "TotalCharges", *enc.output_columns())
-        carry = ["TotalCharges", *enc.output_columns()]
-        balanced = smote_enn(enc_train, seed, carry).withColumn("label", F.when(F.col("Churn") == "Yes", 1.0).otherwise(0.0))
+        # New points and distances take all encoded features, unscaled.
+        encoded = enc.transform(train).select("customerID", "Churn", *[_c(c).cast("double").alias(c) for c in feats])
+        balanced = smote_enn(encoded, feats, seed).withColumn("label", F.when(F.col("Churn") == "Yes", 1.0).otherwise(0.0))
         rebalanced = tree.fit(assembler.transform(balanced))
         reports.append(classification_report(rebalanced.transform(prep.transform(test)), "label", "prediction").withColumn("variant", F.lit("rebalanced")))
         out = reduce(lambda a, b: a.unionByName(b), reports)

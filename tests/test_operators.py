@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.columns import argmax_name, round_half_even, to_number, truncate_to_label
 from tablewise.operators import features as fx
+from tablewise.operators import neighbors
 from tablewise.operators.neighbors import nearest_neighbors
 from tablewise.operators.relational import dedupe_first, full_join_dimension
 from tablewise.operators.split import (
@@ -132,7 +133,7 @@ def test_neighbors_exact_with_a_hot_location(spark):
     pts += [(f"h{i:04d}", 7.0, 7.0) for i in range(150)]
     df = spark.createDataFrame(pts, "id string, x double, y double")
     got = {}
-    for r in nearest_neighbors(df, df, "id", ["x", "y"], 3).collect():
+    for r in nearest_neighbors(df, "id", ["x", "y"], 3).collect():
         got.setdefault(r["id"], []).append((r["rank"], r["neighbor_id"]))
     arr = np.array([[p[1], p[2]] for p in pts])
     ids = [p[0] for p in pts]
@@ -142,6 +143,35 @@ def test_neighbors_exact_with_a_hot_location(spark):
         assert [n for _, n in sorted(got[ids[i]])] == [ids[j] for j in order]
 
 
+@pytest.mark.parametrize("part_rows", [8192, 50])
+def test_neighbors_over_forty_columns_equal_brute_force(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(neighbors, "PART_ROWS", part_rows)
+    rng = np.random.default_rng(5)
+    kinds = rng.integers(0, 2, size=(25, 38))
+    points = np.hstack([kinds[rng.integers(0, 25, 700)], rng.integers(0, 40, (700, 1)), (rng.random((700, 1)) ** 4 * 5000).round(1)])
+    points[600:] = points[0]
+    names = [f"f.{i}" for i in range(40)]
+    rows = [(f"p{i * 11 % 700:03d}", *map(float, p), i) for i, p in enumerate(points)] + [("gap", None, *[0.0] * 39, 0)]
+    df = spark.createDataFrame(rows, "id string, " + ", ".join(f"`{n}` double" for n in names) + ", kept int")
+    made = {}
+    for r in nearest_neighbors(df, "id", names, 4, keep=["kept"]).collect():
+        made.setdefault(r["id"], {})[r["rank"]] = (r["neighbor_id"], r["distance"], r["kept"])
+    assert len(made) == 700
+    for i, p in enumerate(points):
+        away = np.zeros(700)
+        for f in range(40):
+            away += (points[:, f] - p[f]) ** 2
+        away = np.sqrt(away)
+        order = sorted((j for j in range(700) if j != i), key=lambda j: (away[j], rows[j][0]))[:4]
+        assert [made[rows[i][0]][n] for n in range(1, 5)] == [(rows[j][0], away[j], j) for j in order]
+
+
+def test_neighbors_of_few_rows(spark):
+    rows = lambda n: spark.createDataFrame([(i, 1.0) for i in range(n)], "id long, x double")
+    assert [nearest_neighbors(rows(n), "id", ["x"], 3).count() for n in (0, 1, 2, 5)] == [0, 0, 2, 15]
+
+
+
 def test_exact_order_statistics_narrow_through_a_hot_value(spark):
     from tablewise.operators.quantiles import exact_quantiles, order_statistics
 

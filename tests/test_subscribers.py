@@ -42,7 +42,20 @@ def test_edited_neighbors_match_brute_force(spark, sf001):
     assert got == want
 
 
-def test_smote_grows_minority_between_neighbours(spark, sf001):
+def test_new_points_lie_between_near_neighbours(spark, sf001):
+    out = sub.churn_smote_query(spark, sf001).toPandas()
+    old, new = (out[out.origin == x] for x in ("original", "synthetic"))
+    few = old[old.Churn == old.Churn.value_counts().idxmin()]
+    pts, ids = few[sub.NEIGHBOR_FEATURES].to_numpy(), list(few.customerID)
+    pairs = [(i, q) for i, near in enumerate(_brute_neighbors(pts, ids, 5).values()) for q in near]
+    p, way = pts[[i for i, _ in pairs]], pts[[j for _, j in pairs]] - pts[[i for i, _ in pairs]]
+    length = np.maximum((way**2).sum(1), 1e-300)
+    for x in new[sub.NEIGHBOR_FEATURES].to_numpy():
+        u = np.clip(((x - p) * way).sum(1) / length, 0, 1)
+        assert np.abs(p + u[:, None] * way - x).max(1).min() < 1e-9
+
+
+def test_smote_evens_the_classes_repeatably(spark, sf001):
     out = sub.churn_smote_query(spark, sf001).toPandas()
     orig = out[out.origin == "original"]
     synth = out[out.origin == "synthetic"]

@@ -30,6 +30,15 @@ def date_parts(ts: Column) -> dict[str, Column]:
     return {"year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts)}
 
 
+def wall_clock(ts: Column) -> Column:
+    """Microseconds that a clock on the wall would count from the start of 1970 to ``ts``.
+
+    Unlike seconds of a time stamp, they do not depend on a time zone or skip when clocks change.
+    """
+    second = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return F.unix_date(F.to_date(ts)).cast("long") * 86_400_000_000 + (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * 1_000_000 + second
+
+
 def strip_all(c: Column) -> Column:
     """Remove surrounding white space of any kind (tabs, newlines, no-break spaces)."""
     return F.regexp_replace(c, "(?U)" + _EDGE_SPACE, "")

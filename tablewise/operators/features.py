@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -168,6 +169,53 @@ class OneHotModel(Model, _JsonState, DefaultParamsReadable, DefaultParamsWritabl
         return df.select(*keep, *new)
 
 
+# --- sparse indicators for columns with any number of levels ---------------------
+
+
+def telling_levels(df: DataFrame, cols: list[str], target: str, min_abs: float) -> dict[str, list[str]]:
+    """Levels of each text column, but its first, whose 0/1 indicator has |r| >= ``min_abs`` with the target.
+
+    An undefined r keeps the level. Levels are rows of one aggregate, so a column may have any number of
+    them, and only those that are kept reach the driver.
+    """
+    if not cols:
+        return {}
+    y = _c(target).cast("double")
+    n, sum_y, squares = df.agg(F.count(y), F.sum(y), F.sum(y * y)).first()
+    long = df.where(y.isNotNull()).select(y.alias("y"), F.explode(F.array(*[F.struct(F.lit(c).alias("k"), _c(c).cast("string").alias("v")) for c in cols])).alias("e"))
+    levels = long.where("e.v IS NOT NULL").groupBy("e.k", "e.v").agg(F.count("*").alias("n"), F.sum("y").alias("y"))
+    spread = F.sqrt((n * F.col("n") - F.col("n") ** 2) * F.lit(max((n or 0) * (squares or 0.0) - (sum_y or 0.0) ** 2, 0.0)))
+    r = F.try_divide(n * F.col("y") - F.col("n") * (sum_y or 0.0), F.nullif(spread, F.lit(0.0)))
+    first = levels.groupBy("k").agg(F.min("v").alias("first"))
+    kept = levels.join(F.broadcast(first), "k").where((F.col("v") != F.col("first")) & (F.coalesce(F.abs(r), F.lit(1.0)) >= min_abs))
+    out: dict[str, list[str]] = {c: [] for c in cols}
+    for row in kept.select("k", "v").toLocalIterator():
+        out[row["k"]].append(row["v"])
+    return {c: sorted(levels) for c, levels in out.items() if levels}
+
+
+def indicator_stages(df: DataFrame, levels: dict[str, list[str]], numbers: list[str], output: str = "features") -> list:
+    """Stages that put numbers and one 0/1 indicator per level into a sparse vector.
+
+    A NULL or any other level gives zeros. Level names may hold any character but must not be empty.
+    """
+    if not levels:
+        return [VectorAssembler(inputCols=numbers, outputCol=output, handleInvalid="keep")]
+    index, shown = [f"{c}_index" for c in levels], [f"{c}_levels" for c in levels]
+    numbered = [StringIndexerModel.from_labels(v, c, i, handleInvalid="keep") for i, (c, v) in zip(index, levels.items())]
+    # Its sizes come from the labels, so no rows are read.
+    encoder = OneHotEncoder(inputCols=index, outputCols=shown, dropLast=True).fit(PipelineModel(stages=numbered).transform(df.limit(0)))
+    return [*numbered, encoder, VectorAssembler(inputCols=[*numbers, *shown], outputCol=output, handleInvalid="keep")]
+
+
+def vector_names(stages: list) -> list[str]:
+    """What each place of the vector made by ``indicator_stages`` stands for: a column, or ``column_level``."""
+    assembler = next(s for s in stages if isinstance(s, VectorAssembler))
+    numbered = {s.getInputCol(): s.labelsArray[0] for s in stages if isinstance(s, StringIndexerModel)}
+    levels = {f"{c}_levels": [f"{c}_{v}" for v in labels] for c, labels in numbered.items()}
+    return [name for c in assembler.getInputCols() for name in levels.get(c, [c])]
+
+
 # --- scaling --------------------------------------------------------------------
 
 

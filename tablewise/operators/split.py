@@ -19,6 +19,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tablewise.session import cut_lineage
 
 HASH_BITS = 60
 LEVEL_BITS = 12
@@ -186,36 +189,20 @@ def stratified_split(
     return split_by_quota(df, stratified_quotas(counts, test_size), strata, key_cols, seed, flag)
 
 
-def row_index(df: DataFrame, order_col: str | Column, out: str = "row_index", buckets: int = 256) -> DataFrame:
-    """Dense 0-based row numbers in ``order_col`` order (a numeric, ideally unique key).
+def row_index(df: DataFrame, *order: str | Column, out: str = "row_index") -> DataFrame:
+    """Dense 0-based row numbers by any sort keys, NULL first; ties follow the other columns.
 
-    Range buckets come from approximate quantiles of the key; per-bucket counts are
-    collected (at most ``buckets`` numbers) and turned into offsets; rows are
-    numbered with a window partitioned by bucket. Equal keys share a bucket and are
-    numbered in an arbitrary but consistent order.
+    Ranges of the keys are numbered apart and shifted by the rows before them, so no window grows with
+    the table. The checkpoint keeps the ranges the same for both steps; their sizes are all that is shared.
     """
-    key = F.col(order_col) if isinstance(order_col, str) else order_col
-    work = df.withColumn("__k", key.cast("double"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(work.approxQuantile("__k", probs, 0.001)))
-    from pyspark.ml.feature import Bucketizer
-
-    splits = [-float("inf")] + [b for b in bounds if math.isfinite(b)] + [float("inf")]
-    if len(splits) < 3:
-        work = work.withColumn("__b", F.lit(0.0))
-    else:
-        work = Bucketizer(splits=splits, inputCol="__k", outputCol="__b", handleInvalid="keep").transform(work)
-    counts = {r["__b"]: r["count"] for r in work.groupBy("__b").count().collect()}
-    offsets, run = {}, 0
-    for b in sorted(counts):
-        offsets[b] = run
-        run += counts[b]
-    offset = F.lit(0)
-    for b, o in offsets.items():
-        offset = F.when(F.col("__b") == b, F.lit(o)).otherwise(offset)
-    tie = [F.col(f"`{c}`") for c in df.columns]
-    w = Window.partitionBy("__b").orderBy(key, *tie)
-    return work.withColumn(out, (offset + F.row_number().over(w) - 1).cast("long")).drop("__k", "__b")
+    keys = {f"__key{i}": F.col(f"`{c}`") if isinstance(c, str) else c for i, c in enumerate(order)}
+    ties = [F.col(f"`{f.name}`") for f in df.schema.fields if not isinstance(f.dataType, (T.MapType, T.VariantType))]
+    by = [*keys, *ties]
+    dealt = cut_lineage(df.withColumns(keys).repartitionByRange(*by).withColumn("__range", F.spark_partition_id()))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = dealt.groupBy("__range").agg(F.count("*").alias("__n")).select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__shift"))
+    place = F.row_number().over(Window.partitionBy("__range").orderBy(*by)) - 1
+    return dealt.join(F.broadcast(shifts), "__range").withColumn(out, place + F.col("__shift")).drop("__range", "__shift", *keys)
 
 
 def contiguous_fold(index: Column, n: int, k: int) -> Column:

@@ -32,6 +32,9 @@ from tablewise.operators.features import (
     OneHot,
     SparseColumnDropper,
     StandardColumns,
+    indicator_stages,
+    telling_levels,
+    vector_names,
 )
 from tablewise.operators.models import load_latest, save_pipeline, stage_path, tree_split_stats
 from tablewise.operators.profile import box_stats, column_stats, target_correlations
@@ -54,6 +57,8 @@ STUDY_FEATURES = [
     "GarageArea", "LotFrontage", "MasVnrArea",
 ]
 PRICE_CAP = 340000
+#: Features that correlate less with the price are left out.
+MIN_CORRELATION = 0.2
 SEED = 42
 
 
@@ -213,8 +218,8 @@ def one_hot_listings(df: DataFrame) -> DataFrame:
 # --- price ensemble -----------------------------------------------------------------------
 
 
-def fit_price_preparation(train: DataFrame) -> tuple[PipelineModel, list[str], list[str]]:
-    """Fitted cleaning, fills, encoding and correlation screen (no scaling yet)."""
+def fit_price_preparation(train: DataFrame) -> tuple[PipelineModel, list[str], dict[str, list[str]]]:
+    """Fitted cleaning and fills, and the numbers and text levels that tell enough of the price."""
     feats = [c for c in train.columns if c not in ("Id", "SalePrice")]
     texts = [c for c in text_columns(train) if c in feats]
     stages = [MissingAsNull(inputCols=texts)]
@@ -228,18 +233,15 @@ def fit_price_preparation(train: DataFrame) -> tuple[PipelineModel, list[str], l
         m = step.fit(cur)
         stages.append(m)
         cur = m.transform(cur)
-    onehot = OneHot(inputCols=kept_txt, dropFirst=True).fit(cur)
-    stages.append(onehot)
-    cur = onehot.transform(cur)
-    candidates = kept_num + onehot.output_columns()
-    selector = CorrelationSelector(inputCols=candidates, target="SalePrice", minAbs=0.2).fit(cur)
+    selector = CorrelationSelector(inputCols=kept_num, target="SalePrice", minAbs=MIN_CORRELATION).fit(cur)
     stages.append(selector)
-    features = [c for c in candidates if c not in set(selector.dropped())]
-    return PipelineModel(stages=stages), features, [c for c in kept_num if c in features]
+    numbers = [c for c in kept_num if c not in set(selector.dropped())]
+    return PipelineModel(stages=stages), numbers, telling_levels(cur, kept_txt, "SalePrice", MIN_CORRELATION)
 
 
-#: Trees that a boosted price model adds up.
+#: Trees that a boosted price model adds up, and their depth.
 BOOST_ROUNDS = 100
+BOOST_DEPTH = 6
 
 
 def price_ensemble(spark: SparkSession, houses: DataFrame, key: str, seed: int = SEED,
@@ -249,16 +251,16 @@ def price_ensemble(spark: SparkSession, houses: DataFrame, key: str, seed: int =
     try:
         train = split.filter(~F.col("is_test")).drop("is_test")
         test = split.filter(F.col("is_test")).drop("is_test")
-        prep, features, numeric_features = fit_price_preparation(train)
+        prep, numbers, levels = fit_price_preparation(train)
         cleaned = prep.transform(train).filter(F.col("SalePrice") < PRICE_CAP)
-        trimmed = zscore_keep(cleaned, numeric_features + ["SalePrice"]).drop("max_abs_z")
-        scaler = MinMaxColumns(inputCols=features).fit(trimmed)
-        assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-        fitted_rows = assembler.transform(scaler.transform(trimmed)).select("features", F.col("SalePrice").cast("double").alias("label")).persist()
+        trimmed = zscore_keep(cleaned, ["SalePrice"]).drop("max_abs_z")
+        scaler = MinMaxColumns(inputCols=numbers).fit(trimmed)
+        encoding = PipelineModel(stages=[scaler, *indicator_stages(trimmed, levels, numbers)])
+        fitted_rows = encoding.transform(trimmed).select("features", F.col("SalePrice").cast("double").alias("label")).persist()
         forest_est = RandomForestRegressor(featuresCol="features", labelCol="label", predictionCol="forest",
                                            numTrees=trees, maxDepth=10, featureSubsetStrategy="all", seed=seed)
         boosted_est = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="boosted",
-                                   maxIter=boost_rounds, maxDepth=4, stepSize=0.1, seed=seed)
+                                   maxIter=boost_rounds, maxDepth=BOOST_DEPTH, stepSize=0.1, seed=seed)
         from concurrent.futures import ThreadPoolExecutor
 
         # The two models are independent: fit them as concurrent jobs on the cached rows.
@@ -267,7 +269,7 @@ def price_ensemble(spark: SparkSession, houses: DataFrame, key: str, seed: int =
         n_fit = fitted_rows.count()
         fitted_rows.unpersist()
         blend = SQLTransformer(statement="SELECT *, (forest + boosted) / 2 AS prediction FROM __THIS__")
-        model = PipelineModel(stages=[*prep.stages, scaler, assembler, forest, boosted, blend])
+        model = PipelineModel(stages=[*prep.stages, *encoding.stages, forest, boosted, blend])
         path = save_pipeline(spark, model, "price_ensemble", key)
         scored = model.transform(test).withColumn("label", F.col("SalePrice").cast("double"))
         row = scored.agg(
@@ -284,7 +286,7 @@ def price_ensemble(spark: SparkSession, houses: DataFrame, key: str, seed: int =
 
 
 def _ensemble_key(data_dir: str) -> str:
-    return fingerprint("price_ensemble", data_dir.rstrip("/"), SEED, BOOST_ROUNDS)
+    return fingerprint("price_ensemble", data_dir.rstrip("/"), SEED, BOOST_ROUNDS, BOOST_DEPTH)
 
 
 def saved_price_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
@@ -406,7 +408,7 @@ def model_comparison(houses: DataFrame, seed: int = SEED) -> DataFrame:
         prepared = prep.transform(train).persist()
         cands = dict(_study_estimators(seed))
         cands["lasso"] = lasso(1.0)
-        cands["boosted"] = GBTRegressor(featuresCol="features", labelCol="label", maxIter=BOOST_ROUNDS, maxDepth=4, stepSize=0.1, seed=seed)
+        cands["boosted"] = GBTRegressor(featuresCol="features", labelCol="label", maxIter=BOOST_ROUNDS, maxDepth=BOOST_DEPTH, stepSize=0.1, seed=seed)
         rows = []
         for name, est in cands.items():
             s = metrics.regression_scores(est.fit(prepared).transform(prep.transform(test)), "label", "prediction")
@@ -473,7 +475,7 @@ def house_price_predictions_query(spark: SparkSession, data_dir: str) -> DataFra
 
 def house_split_importance_query(spark: SparkSession, data_dir: str) -> DataFrame:
     model, path = saved_price_model(spark, data_dir)
-    names = next(s for s in model.stages if isinstance(s, VectorAssembler)).getInputCols()
+    names = vector_names(model.stages)
     boosted = next(s for s in model.stages if type(s).__name__ == "GBTRegressionModel")
     stats = tree_split_stats(spark, stage_path(path, model, boosted), names)
     return stats.select("feature", F.col("splits").cast("long"), "mean_gain", "mean_cover")

@@ -1,6 +1,8 @@
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tablewise.operators.features import indicator_stages, telling_levels, vector_names
 from tablewise.plans import houses as h
 from tests.oracle import assert_same, duck
 
@@ -30,7 +32,7 @@ def test_stratified_split_quotas(spark, sf001):
 def test_price_ensemble_and_predictions(spark, sf001):
     row = h.price_ensemble_query(spark, sf001).collect()[0]
     train = duck("SELECT SalePrice FROM house_sales WHERE SalePrice IS NOT NULL", sf001)
-    assert row["rmse_blend"] < train.SalePrice.std() * 1.05
+    assert row["rmse_blend"] < train.SalePrice.std()
     preds = h.house_price_predictions_query(spark, sf001).toPandas()
     unsold = duck("SELECT Id FROM house_sales WHERE SalePrice IS NULL", sf001)
     assert sorted(preds.Id) == sorted(unsold.Id)
@@ -78,3 +80,26 @@ def test_l1_penalty_moves_a_coefficient_by_alpha(spark):
     data = spark.createDataFrame(rows, ["features", "label"])
     slopes = [lasso(alpha).fit(data).coefficients[0] for alpha in (0.0, 10_000.0)]
     assert abs(slopes[0] - 50_000) < 1 and abs(slopes[1] - 40_000) < 50
+
+
+def test_levels_may_be_many_and_hold_dots(spark):
+    rows = [(i, f"street {i % 1500}", "1.5Fin" if i % 3 else "2.5Unf", None if i % 7 else "seldom", 100.0 * (i % 3 > 0) + i % 2) for i in range(6000)]
+    df = spark.createDataFrame(rows, "size int, street string, style string, rare string, price double")
+    every = telling_levels(df, ["street", "style", "rare"], "price", 0.0)
+    assert every["street"] == sorted({r[1] for r in rows})[1:] and every["style"] == ["2.5Unf"]
+    told = telling_levels(df, ["street", "style", "rare"], "price", 0.5)
+    assert told == {"style": ["2.5Unf"]}
+    stages = indicator_stages(df, every, ["size"])
+    names = vector_names(stages)
+    made = PipelineModel(stages=stages).transform(df.union(spark.createDataFrame([(1, "unseen", None, "1.5Fin", 0.0)], df.schema)))
+    row = {r["street"]: r for r in made.select("street", "style", "features").collect()}
+    assert [names[i] for i in row["street 7"]["features"].indices] == ["size", "street_street 7", *(["style_2.5Unf"] if row["street 7"]["style"] == "2.5Unf" else [])]
+    assert [names[i] for i in row["unseen"]["features"].indices] == ["size"]
+    assert len(names) == row["unseen"]["features"].size
+
+
+def test_split_importance_names_columns_and_levels(spark, sf001):
+    made = h.house_split_importance_query(spark, sf001).toPandas()
+    columns = h.load_houses(spark, sf001).columns
+    assert len(made) > 5 and made.feature.is_unique and (made.splits > 0).all()
+    assert all(any(f == c or f.startswith(f"{c}_") for c in columns) for f in made.feature)

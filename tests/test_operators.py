@@ -198,3 +198,14 @@ def test_grouped_quantiles_with_a_dominant_group(spark):
     vals = np.concatenate([big, np.ones(3000)])
     assert got["big"] == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.75])), rel=1e-12)
     assert got["one"] == [2.0, 2.0, 2.0] and got["two"] == [1.5, 2.0, 2.5] and "none" not in got
+
+
+def test_row_numbers_follow_several_keys(spark):
+    rng = np.random.default_rng(7)
+    rows = [(int(a), None if b == 3 else float(b), f"t{c}") for a, b, c in rng.integers(0, [3, 9, 40], (3000, 3))]
+    df = spark.createDataFrame(rows, "a int, b double, `c.d` string").repartition(7)
+    made = sorted(row_index(df, F.col("a"), "b").collect(), key=lambda r: r["row_index"])
+    assert [r["row_index"] for r in made] == list(range(3000))
+    low = lambda x: (x is not None, x or 0)
+    assert [tuple(r)[:3] for r in made] == sorted(rows, key=lambda r: (low(r[0]), low(r[1]), r[2]))
+    assert row_index(df.limit(0), "a").count() == 0

@@ -2,13 +2,13 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer. Here each needed order statistic is found by narrowing a value
-bracket instead: one pass computes, per target, the count below the bracket, the
-count inside it, and a 1001-point ``percentile_approx`` grid of the values inside it
-(rank error 1e-4, well inside the two-step margin on a 1e-3 grid), so the next bracket holds about
-0.3% of the current one. Once a bracket holds at most ``final_rows`` values, those
-rows alone are ranked with a window partitioned by target. Equal values never
-stall the search: a bracket whose ends meet is that value. Only bracket bounds,
-counts and the selected values come back to the driver.
+bracket instead: one pass counts, per target, the rows up to the bracket's lower
+end and those between its ends. A target that falls on an end is found, however
+many rows share that value. Otherwise a 1001-point ``percentile_approx`` grid of the values
+between (rank error 1e-4, well inside the two-step margin on a 1e-3 grid) gives the next bracket, with
+about 0.3% of the rows. Once at most ``final_rows`` counted rows lie between the ends, those rows
+alone are ranked with a window partitioned by target. Only bracket bounds, counts and the
+selected values come back to the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GRID = [i / 1000 for i in range(1001)]
@@ -28,6 +28,16 @@ def _long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ).select("e.t", "e.v").filter(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
+def _between(v: Column, lo: Column, hi: Column) -> Column:
+    """Strictly between the ends; infinite ends leave nothing out."""
+    return ((v > lo) | (lo == -math.inf)) & ((v < hi) | (hi == math.inf))
+
+
+def _below(v: Column, lo: Column) -> Column:
+    """Up to the lower end, itself included; nothing lies below minus infinity."""
+    return (v <= lo) & (lo != -math.inf)
+
+
 def order_statistics(df: DataFrame, cols: Sequence[str], ranks: dict[int, list[int]],
                      final_rows: int = 1_000_000, accuracy: int = 10_000,
                      counts: dict[int, int] | None = None) -> dict[tuple[int, int], float]:
@@ -39,42 +49,39 @@ def order_statistics(df: DataFrame, cols: Sequence[str], ranks: dict[int, list[i
     """
     long = _long(df, cols)
     counts = counts or {}
-    # Each target: (col, rank) -> [lo, hi, below, inside]
-    state = {(c, r): [-math.inf, math.inf, 0, counts.get(c)] for c, rs in ranks.items() for r in rs}
+    # Each target: (col, rank) -> [lo, hi, rows between the ends, if counted]
+    state = {(c, r): [-math.inf, math.inf, counts.get(c)] for c, rs in ranks.items() for r in rs}
     found: dict[tuple[int, int], float] = {}
-    for _ in range(12):
-        pending = [k for k in state if k not in found and (state[k][3] is None or state[k][3] > final_rows)]
-        if not pending:
-            break
+    # Every pass leaves out at least the ends of the last bracket, so the search comes to an end.
+    while pending := [k for k in state if k not in found and (state[k][2] is None or state[k][2] > final_rows)]:
         # Targets of one column share a bracket until they diverge: one sketch per bracket.
         brackets = sorted({(c, state[(c, r)][0], state[(c, r)][1]) for c, r in pending})
         aggs = []
         for j, (c, lo, hi) in enumerate(brackets):
-            inside = (F.col("t") == c) & (F.col("v") >= lo) & (F.col("v") <= hi)
+            own, v, ends = F.col("t") == c, F.col("v"), (F.lit(lo), F.lit(hi))
+            inside = own & _between(v, *ends)
             aggs += [
-                F.count_if((F.col("t") == c) & (F.col("v") < lo)).alias(f"b{j}"),
+                F.count_if(own & _below(v, ends[0])).alias(f"b{j}"),
                 F.count_if(inside).alias(f"m{j}"),
-                F.percentile_approx(F.when(inside, F.col("v")), GRID, accuracy).alias(f"g{j}"),
+                F.percentile_approx(F.when(inside, v), GRID, accuracy).alias(f"g{j}"),
             ]
         row = long.agg(*aggs).collect()[0]
         index = {b: j for j, b in enumerate(brackets)}
         for key in pending:
-            c, r = key
             st = state[key]
-            j = index[(c, st[0], st[1])]
+            j = index[(key[0], st[0], st[1])]
             below, inside_n, grid = row[f"b{j}"], row[f"m{j}"], row[f"g{j}"]
-            st[2], st[3] = below, inside_n
-            if inside_n <= final_rows:
-                continue
-            pos = (r - below) / max(inside_n - 1, 1)
-            i = min(int(pos * 1000), 1000)
-            new_lo, new_hi = grid[max(i - 2, 0)], grid[min(i + 3, 1000)]
-            if new_lo == new_hi:
-                found[key] = new_lo
-                continue
-            # Five grid steps plus the sketch's rank error: an upper estimate of the
-            # rows left inside, so a small bracket goes straight to ranking.
-            st[0], st[1], st[3] = new_lo, new_hi, int(inside_n * (0.005 + 2.0 / accuracy)) + 2
+            st[2] = inside_n
+            if key[1] < below:
+                found[key] = st[0]
+            elif key[1] >= below + inside_n:
+                found[key] = st[1]
+            elif inside_n > final_rows:
+                i = min(int((key[1] - below) / max(inside_n - 1, 1) * 1000), 1000)
+                # The rows between the new ends are counted before anything is done with them.
+                state[key] = [grid[max(i - 2, 0)], grid[min(i + 3, 1000)], None]
+                if state[key][0] == state[key][1]:
+                    found[key] = state[key][0]
     # Final brackets are small: rank their rows with a window per bracket (targets of
     # one column that share a bracket share the ranking); the count below each
     # bracket is recomputed exactly in the same job.
@@ -90,9 +97,9 @@ def order_statistics(df: DataFrame, cols: Sequence[str], ranks: dict[int, list[i
         )
         # One row per bracket: a handful of rows, broadcast to every task.
         cand = long.join(F.broadcast(plan), "t")
-        below = cand.groupBy("k").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
+        below = cand.groupBy("k").agg(F.count_if(_below(F.col("v"), F.col("lo"))).alias("below"))
         w = Window.partitionBy("k").orderBy("v")
-        ranked = cand.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).withColumn(
+        ranked = cand.filter(_between(F.col("v"), F.col("lo"), F.col("hi"))).withColumn(
             "rn", F.row_number().over(w) - 1
         )
         picked = (
@@ -132,7 +139,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
 
 
 def grouped_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float],
-                      final_rows: int = 200_000, accuracy: int = 10_000, max_passes: int = 12) -> DataFrame:
+                      final_rows: int = 200_000, accuracy: int = 10_000) -> DataFrame:
     """Interpolated quantiles of ``value`` per group, as (group, q: array<double>).
 
     The same bracket narrowing as ``order_statistics``, driven by DataFrames so the
@@ -161,37 +168,33 @@ def grouped_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[flo
         F.lit(None).cast("double").alias("value"), F.lit(False).alias("small"),
     ))
     grid = F.array(*[F.lit(x) for x in GRID])
-    for _ in range(max_passes):
-        open_ = state.filter(F.col("value").isNull() & ~F.col("small"))
-        if open_.isEmpty():
-            break
+    v, lo, hi, r = (F.col(c) for c in ("v", "lo", "hi", "r"))
+    while not (open_ := state.filter(F.col("value").isNull() & ~F.col("small"))).isEmpty():
         joined = rows.join(broadcast_if_small(open_.select("g", "r", "lo", "hi")), "g")
-        inside = (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
         stats = joined.groupBy("g", "r", "lo", "hi").agg(
-            F.count_if(F.col("v") < F.col("lo")).alias("below"),
-            F.count_if(inside).alias("inside"),
-            F.percentile_approx(F.when(inside, F.col("v")), grid, accuracy).alias("grid"),
+            F.count_if(_below(v, lo)).alias("below"),
+            F.count_if(_between(v, lo, hi)).alias("inside"),
+            F.percentile_approx(F.when(_between(v, lo, hi), v), grid, accuracy).alias("grid"),
         )
-        i = F.least(F.floor((F.col("r") - F.col("below")) / F.greatest(F.col("inside") - 1, F.lit(1)) * 1000), F.lit(1000)).cast("int")
+        below, inside = F.col("below"), F.col("inside")
+        i = F.least(F.floor((r - below) / F.greatest(inside - 1, F.lit(1)) * 1000), F.lit(1000)).cast("int")
         new_lo = F.get(F.col("grid"), F.greatest(i - 2, F.lit(0)))
         new_hi = F.get(F.col("grid"), F.least(i + 3, F.lit(1000)))
-        small = F.col("inside") <= final_rows
+        small = inside <= final_rows
         stepped = stats.select(
             "g", "r",
-            F.when(small, F.col("lo")).otherwise(new_lo).alias("lo"),
-            F.when(small, F.col("hi")).otherwise(new_hi).alias("hi"),
-            F.when(~small & (new_lo == new_hi), new_lo).alias("value"),
+            F.when(small, lo).otherwise(new_lo).alias("lo"),
+            F.when(small, hi).otherwise(new_hi).alias("hi"),
+            F.when(r < below, lo).when(r >= below + inside, hi).when(~small & (new_lo == new_hi), new_lo).alias("value"),
             small.alias("small"),
         )
         done = state.join(stepped.select("g", "r"), ["g", "r"], "left_anti")
         state = cut_lineage(done.unionByName(stepped))
     # Final brackets: rank their few rows per (group, rank) and pick the wanted one.
     final = state.filter(F.col("value").isNull())
-    joined = rows.join(broadcast_if_small(final.select("g", "r", "lo", "hi")), "g").filter(
-        (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
-    )
+    joined = rows.join(broadcast_if_small(final.select("g", "r", "lo", "hi")), "g").filter(_between(v, lo, hi))
     below = rows.join(broadcast_if_small(final.select("g", "r", "lo")), "g").groupBy("g", "r").agg(
-        F.count_if(F.col("v") < F.col("lo")).alias("below")
+        F.count_if(_below(v, lo)).alias("below")
     )
     w = Window.partitionBy("g", "r").orderBy("v")
     picked = (

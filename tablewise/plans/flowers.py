@@ -3,6 +3,8 @@ truncated toward zero and named (0 setosa, 1 versicolor, anything else virginica
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.columns import truncate_to_label
 from tablewise.operators import metrics
+from tablewise.operators.models import save_pipeline
 from tablewise.operators.split import contiguous_fold, row_index, train_test_split
 
 # Class names by class number, as the species decoder reads them.
@@ -25,10 +28,12 @@ def _pipeline(features: list[str], label: str) -> tuple[VectorAssembler, LinearR
     )
 
 
-def classify(df: DataFrame, id_col: str, features: list[str], label: str, seed: int = 42, folds: int = 5):
-    """Returns (test predictions, five-fold cross-validated r2 of the training rows).
+def classify(
+    df: DataFrame, id_col: str, features: list[str], label: str, key: str = "", seed: int = 42, folds: int = 5
+) -> tuple[DataFrame, list[float]]:
+    """Returns the test predictions and the cross-validated r2 of each fold of the training rows.
 
-    Folds are contiguous in ``id_col`` order, the first n mod k one row larger.
+    The model is saved under ``key``, with these scores and their mean beside it. Folds are contiguous in ``id_col`` order, the first n mod k one row larger.
     """
     data = df.withColumn(label, F.col(label).cast("double"))
     split = train_test_split(data, [id_col], 0.2, seed).persist()
@@ -62,4 +67,7 @@ def classify(df: DataFrame, id_col: str, features: list[str], label: str, seed:
         r2 = list(pool.map(fold_r2, range(1, folds + 1)))
     indexed.unpersist()
     split.unpersist()
+    path = save_pipeline(df.sparkSession, model, "flower_classifier", key)
+    report = json.dumps({"fold_r2": r2, "mean_r2": sum(r2) / folds})
+    df.sparkSession.createDataFrame([(report,)], "value string").write.text(f"{path}/metrics")
     return scored, r2

@@ -26,23 +26,32 @@ def _nearest(features: list[str], centroids: list[list[float]]) -> Column:
     return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 
-def _means(df: DataFrame, features: list[str], k: int) -> list[list[float]] | None:
-    rows = df.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features]).collect()
-    if len(rows) < k:
-        return None
-    return [list(r[f] for f in features) for r in sorted(rows, key=lambda r: r["cluster"])]
-
+def polish(points: DataFrame, features: list[str], centroids: list[list[float]]) -> list[list[float]]:
+    """Lloyd steps until no row changes its cluster: each centroid is then the mean of the rows nearest to it.
 
-def polish(points: DataFrame, features: list[str], centroids: list[list[float]], max_steps: int = 100) -> list[list[float]]:
-    """Lloyd steps until centroids equal member means of the nearest-centroid partition."""
-    k = len(centroids)
-    for _ in range(max_steps):
-        assigned = points.select(*features, _nearest(features, centroids).alias("cluster"))
-        new = _means(assigned, features, k)
-        if new is None or new == centroids:
-            return centroids if new is None else new
-        centroids = new
-    return centroids
+    An empty cluster starts anew at the row farthest from its centroid. Fewer centroids come back if
+    there are fewer distinct rows.
+    """
+    k, before = len(centroids), None
+    while True:
+        away = F.sqrt(sum((F.col(f) - F.get(F.array(*[F.lit(c[j]) for c in centroids]), F.col("cluster"))) ** 2 for j, f in enumerate(features)))
+        moved = F.lit(True) if before is None else F.col("cluster") != _nearest(features, before)
+        rows = (
+            points.withColumn("cluster", _nearest(features, centroids))
+            .groupBy("cluster")
+            .agg(
+                F.count_if(moved).alias("moved"),
+                F.max(F.struct(away.alias("away"), *features)).alias("farthest"),
+                *[F.avg(f).alias(f) for f in features],
+            )
+            .collect()
+        )
+        means = [[r[f] for f in features] for r in sorted(rows, key=lambda r: r["cluster"])]
+        far = sorted((r["farthest"] for r in rows if r["farthest"]["away"] > 0), key=lambda x: -x["away"])
+        new = [[x[f] for f in features] for x in far[: k - len(means)]]
+        if not new and not any(r["moved"] for r in rows):
+            return means
+        before, centroids = (centroids if len(means) == len(centroids) and not new else None), means + new
 
 
 def best_centroids(points: DataFrame, features: list[str], k: int, seeds: int = 10, base_seed: int = 1) -> list[list[float]]:
@@ -65,11 +74,12 @@ def segment(points: DataFrame, features: list[str], k: int = 5, seeds: int = 10)
 
     Rows with a missing feature are kept, with a NULL cluster; they take no part in fitting.
     """
-    pts = points
-    complete = points.dropna(subset=features)
-    cents = polish(complete, features, best_centroids(complete, features, k, seeds))
-    cents = sorted(cents)
-    return pts.withColumn("cluster", _nearest(features, cents)), cents
+    complete = points.dropna(subset=features).select(*features).persist()
+    try:
+        cents = sorted(polish(complete, features, best_centroids(complete, features, k, seeds)))
+    finally:
+        complete.unpersist()
+    return points.withColumn("cluster", _nearest(features, cents)), cents
 
 
 def save_centroids(spark: SparkSession, centroids: list[list[float]], features: list[str], name: str, key: str) -> None:

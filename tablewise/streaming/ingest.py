@@ -5,7 +5,8 @@ The source is read with Structured Streaming and a declared schema, so the same
 handles a folder loaded once (``availableNow``) and files that keep arriving. Each
 micro-batch is processed in ``foreachBatch``:
 
-* bad rows (a NULL required key) go to the quarantine table;
+* bad rows (a NULL required key) go to a folder of the quarantine table that is the batch's own, so
+  a replayed batch finds it written and does not repeat them;
 * good rows are deduplicated within the batch, then anti-joined (NULL-safe, all
   columns) against the clean table already written, so a repeat that arrives in a
   later batch, however late, is still dropped; the clean table is partitioned by
@@ -30,6 +31,10 @@ from tablewise.sources.tables import require_columns
 from tablewise.streaming.scoring import stream_reader
 
 
+#: Files that a batch adds to a date at most, so that a busy date is written by several tasks.
+FILES_PER_DATE = 4
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -75,7 +80,9 @@ def ingest(
         for c in required:
             bad = bad | F.col(f"`{c}`").isNull()
         batch = batch.select(*cols).withColumn("__bad", bad)
-        batch.filter("__bad").drop("__bad").write.mode("append").parquet(quarantine_path)
+        set_aside = f"{quarantine_path}/batch={batch_id}"
+        if not _exists(spark, f"{set_aside}/_SUCCESS"):
+            batch.filter("__bad").drop("__bad").write.mode("append").parquet(set_aside)
         good = batch.filter(~F.col("__bad")).drop("__bad").dropDuplicates()
         good = good.withColumn("date", F.to_date(F.col(f"`{time_col}`")))
         if _exists(spark, f"{clean_path}/_SUCCESS") or _exists(spark, f"{clean_path}/_batches"):
@@ -83,7 +90,9 @@ def ingest(
             dates = good.select("date").distinct()
             old = old.join(F.broadcast(dates), "date", "left_semi")
             good = good.alias("new").join(old.alias("old"), _null_safe_match(cols + ["date"]), "left_anti")
-        good.write.mode("append").partitionBy("date").parquet(clean_path)
+        # A few files per date, however many tasks found new rows.
+        dealt = good.repartition("date", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cols]), F.lit(FILES_PER_DATE)))
+        dealt.write.mode("append").partitionBy("date").parquet(clean_path)
         _touch(spark, marker)
 
     query = (

@@ -187,6 +187,19 @@ def test_exact_order_statistics_narrow_through_a_hot_value(spark):
     assert q["empty"] == [None, None, None]
 
 
+@pytest.mark.parametrize("heavy", [[1.0, 2.0], [1.0, 1.5, 2.0], [-math.inf, math.inf]])
+def test_quantiles_of_a_few_heavy_values_rank_no_rows(spark, heavy):
+    from tablewise.operators.quantiles import grouped_quantiles, order_statistics
+
+    vals = np.sort(np.concatenate([np.repeat(heavy, 5000), np.linspace(1.1, 1.9, 50)]))
+    df = spark.createDataFrame([("a", float(v)) for v in vals], "g string, x double")
+    wanted = [0, 4999, 5000, 5025, 5049, 5050, len(vals) - 1]
+    assert order_statistics(df, ["x"], {0: wanted}, final_rows=60) == {(0, r): vals[r] for r in wanted}
+    q = grouped_quantiles(df, "g", "x", [0.0, 0.25, 1.0], final_rows=60).first()["q"]
+    if all(map(math.isfinite, heavy)):
+        assert q == pytest.approx(list(np.quantile(vals, [0.0, 0.25, 1.0])))
+
+
 def test_grouped_quantiles_with_a_dominant_group(spark):
     from tablewise.operators.quantiles import grouped_quantiles
 

@@ -2,11 +2,14 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tablewise.plans import maintenance as m
 from tablewise.plans import messages as msg
 from tablewise.sources.tables import SMS_SCHEMA, TELEMETRY_SCHEMA
+from tablewise.streaming import ingest as ingest_module
 from tablewise.streaming.ingest import ingest, read_clean
 
 
@@ -75,3 +78,17 @@ def test_failure_stream_equals_batch(spark, sf001, scratch):
     batch = m.score_failures(model, m.scoring_rows(m.MaintenanceTables(spark, sf001)))
     assert got.count() == batch.count()
     assert got.exceptAll(batch).count() == 0
+
+
+def test_replayed_batch_repeats_no_row(spark, scratch, monkeypatch):
+    rows = [(None, 1), (None, 1), ("a", None), ("a", 1), ("a", 1), ("b", 2)]
+    df = spark.createDataFrame(rows, "name string, machine_id long").selectExpr("name", "machine_id", "date'2015-01-01' AS day")
+    df.write.parquet(f"{scratch}/in")
+    args = (spark, f"{scratch}/in", df.schema, ["name", "machine_id"], f"{scratch}/clean", f"{scratch}/bad", f"{scratch}/ckpt", "day")
+    with monkeypatch.context() as broken:
+        broken.setattr(ingest_module, "_touch", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            ingest(*args)
+    ingest(*args)
+    assert spark.read.parquet(f"{scratch}/bad").count() == 3
+    assert sorted(tuple(r)[:2] for r in read_clean(spark, f"{scratch}/clean", df.schema).collect()) == [("a", 1), ("b", 2)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablewise.llm.columns import describe_texts
 from tablewise.llm.suffixes import sort_suffixes
 from tablewise.llm.words import ALPHANUMERIC, find_words, hash_words, text_slices
+from tablewise.session import cut_lineage
 from tablewise.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -192,8 +193,10 @@ def find_benchmark_matches(
     names = {c: f"_kept_{i}" for i, c in enumerate(keep)}
     text = names.get("text", "_text")
     found = docs.select(*(F.col(c).alias(n) for c, n in names.items()), *([] if "text" in names else [F.col("text").alias(text)]))
-    blocks = list(item_blocks_shared(items, window, block_bytes))
-    for k, block in enumerate(blocks):
+    blocks = item_blocks_shared(items, window, block_bytes)
+    block, k = next(blocks), 0
+    while block is not None:
+        following = next(blocks, None)
 
         def describe(batch: pa.RecordBatch, block=block, k=k) -> dict:
             new = _match_batch(batch.column(text), block.value, window)
@@ -206,9 +209,13 @@ def find_benchmark_matches(
                     new[c] = [a if f else b for a, b, f in zip(old[c], new[c], farther, strict=True)]
             return {c: pa.array(new[c], types.get(c, pa.int64())) for c in made}
 
-        last = k == len(blocks) - 1
-        kept = tuple(dict.fromkeys([*names.values(), *([] if last else [text])]))
+        kept = tuple(dict.fromkeys([*names.values(), *([text] if following else [])]))
         found = describe_texts(found, fields, describe, kept, (text, *(made if k else ())))
+        if following:
+            # Tasks hold one block at a time.
+            found = cut_lineage(found)
+            block.unpersist()
+        block, k = following, k + 1
     n_hit = F.aggregate(
         F.sequence(F.lit(0), (F.size("hit_runs") / 2).cast("int")),
         F.lit(0).cast("long"),

@@ -165,6 +165,35 @@ def element_texts(els: DataFrame, tag: str = "div", cls: str | None = "p-title")
     return numbered(select(els, tag, cls), "pos", ["page_id"]).select("page_id", "pos", "text")
 
 
+def latest_saves(pages: DataFrame) -> DataFrame:
+    """Of pages saved from one url, the one with the largest page_id."""
+    latest = pages.groupBy("url").agg(F.max("page_id").alias("page_id"))
+    return pages.join(latest.select("page_id"), "page_id", "left_semi")
+
+
+def compare_offers(products: DataFrame) -> DataFrame:
+    """One row per product over all its offers: price span, where the cheapest is, and the best discount.
+
+    Names that differ in case or white space alone are one product. Rows without a name or a current
+    price are no offers; an original price that is missing or 0 gives no discount.
+    """
+    name = F.lower(F.regexp_replace("product_name", r"(?U)[\s\x{FEFF}]+", " "))
+    discount = 1 - F.col("current_amount").cast("double") / F.col("original_amount").cast("double")
+    offers = products.where((F.col("product_name") != "") & F.col("current_amount").isNotNull()).select(
+        name.alias("product"), "current_amount", "page_id", "pos", F.when(F.col("original_amount") != 0, discount).alias("discount")
+    )
+    return (
+        offers.groupBy("product")
+        .agg(
+            F.count("*").alias("n_offers"),
+            F.min(F.struct("current_amount", "page_id", "pos")).alias("cheapest"),
+            F.max("current_amount").alias("highest"),
+            F.max("discount").alias("best_discount"),
+        )
+        .select("product", "n_offers", F.col("cheapest.current_amount").alias("lowest"), "highest", "cheapest.page_id", "cheapest.pos", "best_discount")
+    )
+
+
 # --- queries over a data folder --------------------------------------------------------
 
 
@@ -203,3 +232,9 @@ def page_zip_shortest_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_missing_prices_query(spark: SparkSession, data_dir: str) -> DataFrame:
     table = product_table(page_elements(spark, data_dir))
     return table.filter(F.col("original_price").isNull()).select("page_id", "pos", "product_name")
+
+
+def product_offers_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers for each product over the latest saves of all pages."""
+    pages = latest_saves(read_table(spark, data_dir, "product_pages"))
+    return compare_offers(product_table(cut_lineage(elements(pages))))

@@ -11,16 +11,18 @@ from functools import reduce
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import to_number
 from tablewise.operators.features import OneHot
 from tablewise.operators.metrics import classification_report
+from tablewise.operators.models import load_latest, save_pipeline
 from tablewise.operators.neighbors import nearest_neighbors
 from tablewise.operators.profile import gaussian_density
 from tablewise.operators.split import hash60, row_index, train_test_split
-from tablewise.session import cut_lineage
+from tablewise.session import cut_lineage, fingerprint
 from tablewise.sources.tables import read_table
 
 SUBSCRIBERS = "subscribers"
@@ -30,6 +32,7 @@ CATEGORY_COLUMNS = [
     "StreamingMovies", "Contract", "PaperlessBilling", "PaymentMethod", "SeniorCitizen",
 ]
 NEIGHBOR_FEATURES = ["tenure", "MonthlyCharges", "SeniorCitizen"]
+TREE_NUMBERS = ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges"]
 SEED = 42
 
 
@@ -176,35 +179,89 @@ def smote_enn(points: DataFrame, features: Sequence[str] = NEIGHBOR_FEATURES, se
     return kept.withColumnRenamed("customerID", "__sid").withColumnRenamed("__orig", "customerID").drop("__sid")
 
 
-def churn_study(df: DataFrame, seed: int = SEED) -> DataFrame:
-    data = df.withColumn("TotalCharges", F.coalesce(to_number(F.col("TotalCharges")), F.lit(0.0))).withColumn(
+def with_amounts(df: DataFrame) -> DataFrame:
+    """Total charges as a number (0 for texts that are none) and churn as label 1 or 0."""
+    return df.withColumn("TotalCharges", F.coalesce(to_number(F.col("TotalCharges")), F.lit(0.0))).withColumn(
         "label", F.when(F.col("Churn") == "Yes", 1.0).otherwise(0.0)
     )
-    texts = [f.name for f in data.schema.fields if f.dataType.simpleString() == "string" and f.name not in ("customerID", "Churn")]
-    split = train_test_split(data, ["customerID"], 0.2, seed).persist()
+
+
+def fit_churn_trees(train: DataFrame, seed: int = SEED) -> dict[str, PipelineModel]:
+    """A tree of the rows as they are (plain) and one of rebalanced classes, each with its preparation.
+
+    ``train`` comes from ``with_amounts``. New points and distances take all encoded features, unscaled.
+    """
+    texts = [f.name for f in train.schema.fields if f.dataType.simpleString() == "string" and f.name not in ("customerID", "Churn")]
+    enc = OneHot(inputCols=texts, dropFirst=False).fit(train)
+    feats = TREE_NUMBERS + enc.output_columns()
+    assembler = VectorAssembler(inputCols=feats, outputCol="features")
+    tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", impurity="gini", maxDepth=6,
+                                  minInstancesPerNode=8, seed=100)
+    encoded = enc.transform(train)
+    points = encoded.select("customerID", "Churn", *[_c(c).cast("double").alias(c) for c in feats])
+    balanced = smote_enn(points, feats, seed).withColumn("label", F.when(F.col("Churn") == "Yes", 1.0).otherwise(0.0))
+    return {
+        variant: PipelineModel(stages=[enc, assembler, tree.fit(assembler.transform(rows))])
+        for variant, rows in (("plain", encoded), ("rebalanced", balanced))
+    }
+
+
+def churn_study(df: DataFrame, seed: int = SEED) -> tuple[DataFrame, dict[str, PipelineModel]]:
+    """Held-out reports of both churn trees, and the trees."""
+    split = train_test_split(with_amounts(df), ["customerID"], 0.2, seed).persist()
     try:
-        train = split.filter(~F.col("is_test"))
+        trees = fit_churn_trees(split.filter(~F.col("is_test")).drop("is_test"), seed)
         test = split.filter(F.col("is_test"))
-        enc = OneHot(inputCols=texts, dropFirst=False).fit(train)
-        numeric = ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges"]
-        feats = numeric + enc.output_columns()
-        assembler = VectorAssembler(inputCols=feats, outputCol="features")
-        tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", impurity="gini", maxDepth=6,
-                                      minInstancesPerNode=8, seed=100)
-        prep = PipelineModel(stages=[enc, assembler])
-        reports = []
-        plain = tree.fit(prep.transform(train))
-        reports.append(classification_report(plain.transform(prep.transform(test)), "label", "prediction").withColumn("variant", F.lit("plain")))
-        # New points and distances take all encoded features, unscaled.
-        encoded = enc.transform(train).select("customerID", "Churn", *[_c(c).cast("double").alias(c) for c in feats])
-        balanced = smote_enn(encoded, feats, seed).withColumn("label", F.when(F.col("Churn") == "Yes", 1.0).otherwise(0.0))
-        rebalanced = tree.fit(assembler.transform(balanced))
-        reports.append(classification_report(rebalanced.transform(prep.transform(test)), "label", "prediction").withColumn("variant", F.lit("rebalanced")))
+        reports = [
+            classification_report(tree.transform(test), "label", "prediction").withColumn("variant", F.lit(variant))
+            for variant, tree in trees.items()
+        ]
         out = reduce(lambda a, b: a.unionByName(b), reports)
         out = cut_lineage(out.withColumn("class", F.when(F.col("class") == "0.0", "0").when(F.col("class") == "1.0", "1").otherwise(F.col("class"))))
     finally:
         split.unpersist()
-    return out.select("variant", "class", "precision", "recall", "f1", "support")
+    return out.select("variant", "class", "precision", "recall", "f1", "support"), trees
+
+
+def save_churn_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the study over a folder's subscribers, save both trees with their preparation, return the reports."""
+    report, trees = churn_study(load_subscribers(spark, data_dir))
+    for variant, tree in trees.items():
+        save_pipeline(spark, tree, f"churn_{variant}", _churn_key(data_dir))
+    return report
+
+
+def _churn_key(data_dir: str) -> str:
+    return fingerprint("churn_study", data_dir.rstrip("/"), SEED)
+
+
+def saved_churn_tree(spark: SparkSession, data_dir: str, variant: str) -> PipelineModel:
+    """The last saved tree of ``variant``; the study runs first if there is none."""
+    found = load_latest(spark, f"churn_{variant}", _churn_key(data_dir))
+    if found is None:
+        save_churn_study(spark, data_dir)
+        found = load_latest(spark, f"churn_{variant}", _churn_key(data_dir))
+    return found[0]
+
+
+def score_churn(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Each subscriber's churn probability: the share that churned in the leaf of the tree they fall into.
+
+    Text levels that the tree never saw count as none of the known ones.
+    """
+    churned = F.get(vector_to_array(F.col("probability")), F.lit(1))
+    return model.transform(with_amounts(df)).select("customerID", "Churn", F.coalesce(churned, F.lit(0.0)).alias("churn_probability"))
+
+
+def tree_importance(spark: SparkSession, trees: dict[str, PipelineModel]) -> DataFrame:
+    """Share of every feature in each tree's decrease of impurity, ranked; features without a split have 0."""
+    rows = []
+    for variant, model in trees.items():
+        names, tree = model.stages[-2].getInputCols(), model.stages[-1]
+        shares = dict(zip(names, tree.featureImportances.toArray().tolist(), strict=True))
+        ranked = sorted(shares, key=lambda name: (-shares[name], name))
+        rows += [(variant, name, shares[name], rank) for rank, name in enumerate(ranked, 1)]
+    return spark.createDataFrame(rows, "variant string, feature string, importance double, rank int")
 
 
 # --- queries over a data folder --------------------------------------------------------
@@ -249,7 +306,17 @@ def churn_smote_enn_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_study_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn_study(load_subscribers(spark, data_dir))
+    return save_churn_study(spark, data_dir)
+
+
+def churn_scoring_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of every subscriber, by the saved plain tree."""
+    return score_churn(saved_churn_tree(spark, data_dir, "plain"), load_subscribers(spark, data_dir))
+
+
+def churn_tree_importance_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the saved trees look at, before and after rebalancing."""
+    return tree_importance(spark, {v: saved_churn_tree(spark, data_dir, v) for v in ("plain", "rebalanced")})
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------------

@@ -70,3 +70,32 @@ def test_catalog_matches_python_walk(spark, sf001):
     assert got == want
     missing = {(r["page_id"], r["pos"]) for r in ls.page_missing_prices_query(spark, sf001).collect()}
     assert missing == {k for k, v in want.items() if v[1] is None}
+
+
+def test_offers_of_one_product_are_compared(spark):
+    rows = [
+        (2, 0, "Alpha  One", "10.00", "20.00"), (1, 3, "ALPHA\u00a0one", "10.00", None), (1, 4, "alpha\tone", "30.00", "0.00"),
+        (1, 4, "alpha\tone", "30.00", "40.00"), (3, 0, "Beta", "5.00", "0.00"), (3, 1, "Beta", None, "9.00"),
+        (3, 2, "", "1.00", "2.00"), (3, 3, None, "1.00", "2.00"),
+    ]
+    products = spark.createDataFrame(rows, "page_id long, pos int, product_name string, current_amount string, original_amount string")
+    amounts = {c: products[c].cast("decimal(12,2)") for c in ("current_amount", "original_amount")}
+    made = sorted(tuple(r) for r in ls.compare_offers(products.withColumns(amounts)).collect())
+    assert made == [
+        ("alpha one", 4, Decimal("10.00"), Decimal("30.00"), 1, 3, 0.5),
+        ("beta", 1, Decimal("5.00"), Decimal("5.00"), 3, 0, None),
+    ]
+
+
+def test_offers_come_from_the_latest_save_of_each_page(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/product_pages.parquet").toPandas()
+    latest = pages.groupby("url").page_id.max()
+    want = {}
+    for (page, pos), (name, mrp, now) in _brute_catalog(pages[pages.page_id.isin(latest)][["page_id", "html"]].values.tolist()).items():
+        price = "".join(c for c in now or "" if c in "0123456789.")
+        if name and price:
+            want.setdefault(" ".join(name.lower().split()), []).append((Decimal(price), page, pos))
+    made = ls.product_offers_query(spark, sf001).collect()
+    assert {r["product"]: (r["n_offers"], (r["lowest"], r["page_id"], r["pos"]), r["highest"]) for r in made} == {
+        name: (len(offers), min(offers), max(offers)[0]) for name, offers in want.items()
+    }

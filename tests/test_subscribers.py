@@ -87,6 +87,34 @@ def test_churn_study_reports(spark, sf001):
     assert plain.loc["accuracy", "precision"] >= majority - 0.01
 
 
+def test_churn_probabilities_are_leaf_shares_of_the_saved_tree(spark, sf001):
+    subscribers = sub.load_subscribers(spark, sf001)
+    scores = sub.churn_scoring_query(spark, sf001).toPandas()
+    assert sorted(scores.customerID) == sorted(r[0] for r in subscribers.select("customerID").collect())
+    assert scores.churn_probability.between(0, 1).all() and scores.churn_probability.nunique() <= 64
+    means = scores.groupby("Churn").churn_probability.mean()
+    assert means["Yes"] > means["No"]
+    # Among the rows that the tree was fitted on, each leaf's share is the share of churned rows.
+    split = sub.train_test_split(subscribers, ["customerID"], 0.2, sub.SEED).select("customerID", "is_test").toPandas()
+    train = scores.merge(split[~split.is_test], on="customerID")
+    shares = (train.Churn == "Yes").groupby(train.churn_probability).mean()
+    assert np.allclose(shares.index, shares.values)
+    # A level that no training row has, made up for the test.
+    odd = subscribers.limit(5).withColumn("Contract", F.lit("ten years"))
+    assert sub.score_churn(sub.saved_churn_tree(spark, sf001, "plain"), odd).where("churn_probability IS NOT NULL").count() == 5
+
+
+def test_tree_importance_covers_every_feature(spark, sf001):
+    made = sub.churn_tree_importance_query(spark, sf001).toPandas()
+    levels = duck("SELECT DISTINCT 'Contract_' || Contract AS f FROM subscribers", sf001).f
+    features = {v: set(rows.feature) for v, rows in made.groupby("variant")}
+    assert features["plain"] == features["rebalanced"] and {*sub.TREE_NUMBERS, *levels} <= features["plain"]
+    for _, rows in made.groupby("variant"):
+        assert math.isclose(rows.importance.sum(), 1) and (rows.importance >= 0).all() and (rows.importance > 0).sum() <= 63
+        order = rows.sort_values(["importance", "feature"], ascending=[False, True])
+        assert list(order["rank"]) == list(range(1, len(rows) + 1))
+
+
 def test_amount_text_must_be_a_decimal_number(spark):
     texts = [" 12.5 ", "-3", "1e3", ".5", "12d", "1f", "NaN", "Infinity", "0x1p3", "", " "]
     made = spark.createDataFrame([(t,) for t in texts], "t string").select(to_number(F.col("t"))).collect()

@@ -44,6 +44,18 @@ def strip_all(c: Column) -> Column:
     return F.regexp_replace(c, "(?U)" + _EDGE_SPACE, "")
 
 
+def text_to_date(text: Column, strict: bool = False) -> Column:
+    """The date that a text like 2018-01-31 names, NULL if it names no real one.
+
+    With ``strict``, a text that is neither empty nor a date stops the job with an error that quotes it.
+    """
+    date = F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+    if not strict:
+        return date
+    error = F.raise_error(F.concat(F.lit("not a date: "), text)).cast("date")
+    return F.when(date.isNull() & (text != ""), error).otherwise(date)
+
+
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 

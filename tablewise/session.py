@@ -58,6 +58,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the files in ``folder`` that hold nothing; Spark's readers pass over them."""
+    path, fs = _fs(spark, folder)
+    return [s.getPath().toString() for s in fs.listStatus(path) if s.isFile() and s.getLen() == 0]
+
+
 def model_home(spark: SparkSession, name: str, key: str) -> str:
     return f"{checkpoint_root(spark)}/tablewise/models/{name}-{key}"
 

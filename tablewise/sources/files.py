@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewise.session import empty_files
+
 # Cell texts that stand for a missing value.
 MISSING_TOKENS = ["", "NA", "None"]
 
@@ -51,12 +53,14 @@ def read_whitespace(spark: SparkSession, path: str, columns: dict[str, str]) ->
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of saved HTML pages as rows (page_id, url, html), one per file."""
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("page_id"),
-        F.col("_metadata.file_path").alias("url"),
-        F.col("value").alias("html"),
-    )
+    """A folder of saved HTML pages as rows (page_id, url, html), one per file, with every text unchanged.
+
+    A file named by a number, such as ``17.html``, has it as page_id; others get a hash of their path.
+    """
+    filled = spark.read.format("binaryFile").load(path).select("path", F.col("content").cast("string").alias("html"))
+    empty = spark.createDataFrame([(name, "") for name in empty_files(spark, path)], "path string, html string")
+    number = F.regexp_extract("path", r"(?:^|/)([0-9]+)\.html?$", 1).try_cast("long")
+    return filled.union(empty).select(F.coalesce(number, F.xxhash64("path")).alias("page_id"), F.col("path").alias("url"), "html")
 
 
 def write_csv(df: DataFrame, path: str) -> str:

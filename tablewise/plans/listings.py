@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,17 +30,20 @@ def _ship_parser() -> None:
 def elements(pages: DataFrame) -> DataFrame:
     """One row per element of every page: (page_id, idx, last, depth, tag, cls, classes, text)."""
     _ship_parser()
-    from tablewise.functions.html import ELEMENT_SCHEMA, flatten
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cols = ["page_id", "idx", "last", "depth", "tag", "cls", "classes", "text"]
+    from tablewise.functions.html import ELEMENT_SCHEMA, flatten_pages
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text, number = pa.string(), pa.int32()
+        types = {
+            "page_id": pa.int64(), "idx": number, "last": number, "depth": number,
+            "tag": text, "cls": text, "classes": pa.list_(text), "text": text,
+        }
         for batch in batches:
-            rows = []
-            for pid, html in zip(batch["page_id"], batch["html"]):
-                rows.extend(flatten(int(pid), html))
-            yield pd.DataFrame(rows, columns=cols)
+            pages = ((pid.as_py(), html.as_py()) for pid, html in zip(*batch.columns))
+            for rows in flatten_pages(pages):
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types.values())], names=list(types))
 
-    return pages.select("page_id", "html").mapInPandas(run, ELEMENT_SCHEMA)
+    return pages.select("page_id", "html").mapInArrow(run, ELEMENT_SCHEMA)
 
 
 def has_class(cls: str) -> Column:

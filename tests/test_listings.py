@@ -2,7 +2,7 @@ from decimal import Decimal
 
 import pytest
 
-from tablewise.functions.html import flatten
+from tablewise.functions.html import flatten, flatten_pages
 from tablewise.plans import listings as ls
 
 # A made-up listing page with the awkward parts real saved pages have: an unclosed
@@ -32,6 +32,16 @@ def test_flatten_skips_comments_and_scripts():
     assert titles == ["Alpha & Co", "Beta", "Not a card"]
 
 
+def test_few_pages_are_held_at_once():
+    read = []
+    pages = ((i, PAGE) for i in range(500) if not read.append(i))
+    size = len(flatten(0, PAGE))
+    made = flatten_pages(pages, elements=10 * size)
+    assert len(next(made)) == 10 * size and len(read) == 10
+    assert sum(map(len, made)) == 490 * size
+    assert [len(rows) for rows in flatten_pages([(1, PAGE), (2, None), (3, PAGE)], chars=1)] == [size, size]
+
+
 def test_product_table_from_made_up_page(page_df):
     rows = sorted(ls.product_table(ls.elements(page_df)).collect(), key=lambda r: r["pos"])
     assert [r["product_name"] for r in rows] == ["Alpha & Co", "Beta"]

@@ -1,5 +1,6 @@
 import numpy as np
 
+from tablewise.plans import segments
 from tablewise.plans.segments import elbow, polish, segment
 
 
@@ -25,3 +26,17 @@ def test_fewer_points_than_clusters(spark):
     assigned, centroids = segment(points(spark, [(1, 1), (1, 1), (2, 2)]), ["x", "y"], 5, seeds=2)
     assert centroids == [[1.0, 1.0], [2.0, 2.0]] and assigned.where("cluster IS NULL").count() == 0
     assert elbow(points(spark, [(1, 1), (3, 1)]), ["x", "y"], [1, 2], seeds=1).collect()[1]["wcss"] == 0
+
+
+def test_runs_share_their_passes(spark, monkeypatch):
+    """All runs together need as many passes over the rows as the longest one alone."""
+    rows = points(spark, np.random.default_rng(2).uniform(0, 1, (200, 2)).tolist())
+    passes, step = [], segments._step
+    monkeypatch.setattr(segments, "_step", lambda *given: passes.append(1) or step(*given))
+
+    def count(seeds, first):
+        passes.clear()
+        segments.best_centroids(rows, ["x", "y"], [3], seeds, first)
+        return len(passes)
+
+    assert count(3, 1) == max(count(1, seed) for seed in (1, 2, 3))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewise.functions.columns import argmax_name, round_half_even, to_number, truncate_to_label
 from tablewise.operators import features as fx
 from tablewise.operators import neighbors
+from tablewise.operators.models import training_rows, training_tasks
 from tablewise.operators.neighbors import nearest_neighbors
 from tablewise.operators.relational import dedupe_first, full_join_dimension
 from tablewise.operators.split import (
@@ -222,3 +223,15 @@ def test_row_numbers_follow_several_keys(spark):
     low = lambda x: (x is not None, x or 0)
     assert [tuple(r)[:3] for r in made] == sorted(rows, key=lambda r: (low(r[0]), low(r[1]), r[2]))
     assert row_index(df.limit(0), "a").count() == 0
+
+
+def test_training_rows_are_whole_and_in_few_partitions(spark):
+    rows = spark.range(9_000).selectExpr("id % 4500 AS id").repartition(60)
+    with training_rows(rows) as gathered:
+        assert gathered.rdd.getNumPartitions() == min(2, spark.sparkContext.defaultParallelism)
+        assert gathered.exceptAll(rows).isEmpty() and rows.exceptAll(gathered).isEmpty()
+    assert not gathered.is_cached
+
+
+def test_training_tasks_follow_cores_then_rows():
+    assert [training_tasks(n, 12) for n in (0, 9_000, 1_000_000, 60_000_000)] == [1, 2, 12, 120]

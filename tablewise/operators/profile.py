numeric_describe: read the input twice instead of six times

Symptom: The exact quartiles counted the values, took two grids of them, then read all rows twice more to rank a few; the other statistics read them once again.
Evidence: Over 0.07 GB, 12.06 million rows were read for a table of 2.01 million; the second grid alone took 14 task seconds, and a join paired each value with every bracket of its column.
Fix: The pass that makes the other statistics also takes the first grid, and one more pass counts rows per value inside the brackets, so that running sums lead to every rank without a join. A second grid is taken only if a bracket could hold too many rows.
Effect: at 1 GB of input CPU 565 -> 195 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 1.36 GB, longest task 67 -> 8 s, peak JVM execution memory of a task 42 -> 50 MB; at 6 GB of input CPU 1166 -> 748 s, shuffle 0.20 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 24.41 -> 12.21 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 134 -> 36 MB; with hot keys, at 1 GB of input CPU 307 -> 202 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 1.36 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 42 -> 50 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewise.operators.quantiles import exact_quantiles
+from tablewise.operators.quantiles import exact_quantiles, value_grid
 
 
 def _c(name: str) -> Column:
@@ -102,19 +102,15 @@ def describe(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: i
     """n, mean, sample std, min, quartiles (interpolated), max for each column.
 
     ``exact=True`` finds the order statistics by bracket narrowing
-    (``operators.quantiles``), which never holds a column in one task;
+    (``operators.quantiles``), which never holds a column in one task and
+    starts from the pass that makes the other statistics;
     ``exact=False`` uses the mergeable ``percentile_approx`` sketch (rank error
     1/accuracy) in the same single pass as the other statistics.
     """
     probs = [0.25, 0.5, 0.75]
-    exact_q = exact_quantiles(df, cols, probs) if exact else {}
     aggs = []
     for i, c in enumerate(cols):
         x = _c(c).cast("double")
-        if exact:
-            q = F.array(*[F.lit(v).cast("double") for v in exact_q[c]])
-        else:
-            q = F.percentile_approx(x, probs, accuracy)
         aggs.append(
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -122,21 +118,30 @@ def describe(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: i
                 F.avg(x).alias("mean"),
                 F.stddev_samp(x).alias("std"),
                 F.min(x).alias("min"),
-                q.alias("q"),
                 F.max(x).alias("max"),
+                (value_grid(c) if exact else F.percentile_approx(x, probs, accuracy)).alias("q"),
             ).alias(f"s{i}")
         )
     one = df.agg(*aggs)
-    return one.select(F.explode(F.array(*[F.col(f"s{i}") for i in range(len(cols))])).alias("s")).select(
-        F.col("s.column_name"),
-        F.col("s.n").cast("long").alias("n"),
-        F.col("s.mean"),
-        F.when(F.col("s.n") >= 2, F.col("s.std")).alias("std"),
-        F.col("s.min"),
-        F.get(F.col("s.q"), 0).alias("p25"),
-        F.get(F.col("s.q"), 1).alias("median"),
-        F.get(F.col("s.q"), 2).alias("p75"),
-        F.col("s.max"),
+    if exact:
+        stats = one.first()
+        quartiles = exact_quantiles(df, cols, probs, [s["q"] for s in stats])
+        rows = df.sparkSession.createDataFrame(
+            [(*s[:-1], quartiles[s["column_name"]]) for s in stats],
+            "column_name string, n long, mean double, std double, min double, max double, q array<double>",
+        )
+    else:
+        rows = one.select(F.inline(F.array(*[F.col(f"s{i}") for i in range(len(cols))])))
+    return rows.select(
+        "column_name",
+        "n",
+        "mean",
+        F.when(F.col("n") >= 2, F.col("std")).alias("std"),
+        "min",
+        F.get(F.col("q"), 0).alias("p25"),
+        F.get(F.col("q"), 1).alias("median"),
+        F.get(F.col("q"), 2).alias("p75"),
+        "max",
     )
 
 

@@ -1,31 +1,55 @@
 """Exact quantiles (linear interpolation between order statistics) at any scale.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer. Here each needed order statistic is found by narrowing a value
-bracket instead: one pass counts, per target, the rows up to the bracket's lower
-end and those between its ends. A target that falls on an end is found, however
-many rows share that value. Otherwise a 1001-point ``percentile_approx`` grid of the values
-between (rank error 1e-4, well inside the two-step margin on a 1e-3 grid) gives the next bracket, with
-about 0.3% of the rows. Once at most ``final_rows`` counted rows lie between the ends, those rows
-alone are ranked with a window partitioned by target. Only bracket bounds, counts and the
-selected values come back to the driver.
+aggregation buffer. Here a first pass counts each column's values and takes a 1001-point
+``percentile_approx`` grid of them (rank error 1e-4, well inside the two-step margin on a 1e-3 grid).
+The grid gives a bracket around each needed order statistic, with about 0.5% of the rows strictly between
+its ends. While more than ``final_rows`` values could lie there, a further pass counts the rows up to the
+lower end and takes a grid of those between the ends. The last pass counts rows per value inside the
+brackets and per gap outside of them, and running sums of these counts lead to each rank. Only
+grids, counts and the selected values come back to the driver.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 GRID = [i / 1000 for i in range(1001)]
 
 
-def _long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(
-        F.explode(F.array(*[F.struct(F.lit(i).alias("t"), F.col(f"`{c}`").cast("double").alias("v")) for i, c in enumerate(cols)])).alias("e")
-    ).select("e.t", "e.v").filter(F.col("v").isNotNull() & ~F.isnan("v"))
+#: Share of the rows that can lie strictly between the ends of a bracket: five steps of the grid and its error.
+BRACKET_SHARE = 0.006
+
+
+def _value(col: str) -> Column:
+    """The column as a double; NaN counts as missing."""
+    v = F.col(f"`{col}`").cast("double")
+    return F.when(~F.isnan(v), v)
+
+
+def _grid(v: Column, below: Column, inside: Column, accuracy: int) -> Column:
+    return F.struct(
+        F.count_if(below).alias("below"), F.count_if(inside).alias("inside"), F.percentile_approx(F.when(inside, v), GRID, accuracy).alias("grid")
+    )
+
+
+def value_grid(col: str, accuracy: int = 10_000) -> Column:
+    """Aggregate with the number of a column's values and a grid of them, from which ``exact_quantiles`` can start."""
+    return _grid(_value(col), F.lit(False), _value(col).isNotNull(), accuracy)
+
+
+def _blurred(v: Column, brackets: list[tuple[float, float]]) -> Column:
+    """Values as they are inside the brackets, and between them the last end before: the ranks inside stay the same."""
+    ends = sorted({end for bracket in brackets for end in bracket})
+    out = F.when(v < ends[0], F.lit(ends[0]))
+    for lo, hi in zip(ends, ends[1:]):
+        out = out.when(v < hi, v if any(b[0] <= lo and hi <= b[1] for b in brackets) else F.lit(lo))
+    return out.when(v.isNotNull(), F.lit(ends[-1]))
 
 
 def _between(v: Column, lo: Column, hi: Column) -> Column:
@@ -40,92 +64,70 @@ def _below(v: Column, lo: Column) -> Column:
 
 def order_statistics(df: DataFrame, cols: Sequence[str], ranks: dict[int, list[int]],
                      final_rows: int = 1_000_000, accuracy: int = 10_000,
-                     counts: dict[int, int] | None = None) -> dict[tuple[int, int], float]:
+                     grids: Sequence[Row] | None = None) -> dict[tuple[int, int], float]:
     """Values at 0-based ranks among the non-NULL values of each column.
 
     ``ranks`` maps a column index to the ranks wanted; returns {(column index, rank): value}.
-    ``counts`` (non-NULL values per column), when known, lets small columns skip
-    straight to ranking.
+    ``grids`` (a ``value_grid`` per column), when known, save the first pass.
     """
-    long = _long(df, cols)
-    counts = counts or {}
-    # Each target: (col, rank) -> [lo, hi, rows between the ends, if counted]
-    state = {(c, r): [-math.inf, math.inf, counts.get(c)] for c, rs in ranks.items() for r in rs}
+    if not any(ranks.values()):
+        return {}
+    grids = grids or df.agg(*[value_grid(c, accuracy).alias(f"g{i}") for i, c in enumerate(cols)]).first()
+    known = {(i, None): grid for i, grid in enumerate(grids)}
+    brackets: dict[tuple[int, int], tuple[float, float] | None] = {(c, r): None for c, rs in ranks.items() for r in rs}
     found: dict[tuple[int, int], float] = {}
+    pending = list(brackets)
     # Every pass leaves out at least the ends of the last bracket, so the search comes to an end.
-    while pending := [k for k in state if k not in found and (state[k][2] is None or state[k][2] > final_rows)]:
-        # Targets of one column share a bracket until they diverge: one sketch per bracket.
-        brackets = sorted({(c, state[(c, r)][0], state[(c, r)][1]) for c, r in pending})
-        aggs = []
-        for j, (c, lo, hi) in enumerate(brackets):
-            own, v, ends = F.col("t") == c, F.col("v"), (F.lit(lo), F.lit(hi))
-            inside = own & _between(v, *ends)
-            aggs += [
-                F.count_if(own & _below(v, ends[0])).alias(f"b{j}"),
-                F.count_if(inside).alias(f"m{j}"),
-                F.percentile_approx(F.when(inside, v), GRID, accuracy).alias(f"g{j}"),
-            ]
-        row = long.agg(*aggs).collect()[0]
-        index = {b: j for j, b in enumerate(brackets)}
-        for key in pending:
-            st = state[key]
-            j = index[(key[0], st[0], st[1])]
-            below, inside_n, grid = row[f"b{j}"], row[f"m{j}"], row[f"g{j}"]
-            st[2] = inside_n
-            if key[1] < below:
-                found[key] = st[0]
-            elif key[1] >= below + inside_n:
-                found[key] = st[1]
-            elif inside_n > final_rows:
-                i = min(int((key[1] - below) / max(inside_n - 1, 1) * 1000), 1000)
-                # The rows between the new ends are counted before anything is done with them.
-                state[key] = [grid[max(i - 2, 0)], grid[min(i + 3, 1000)], None]
-                if state[key][0] == state[key][1]:
-                    found[key] = state[key][0]
-    # Final brackets are small: rank their rows with a window per bracket (targets of
-    # one column that share a bracket share the ranking); the count below each
-    # bracket is recomputed exactly in the same job.
-    left = [k for k in state if k not in found]
-    if left:
-        spark = df.sparkSession
-        brackets = sorted({(c, state[(c, r)][0], state[(c, r)][1]) for c, r in left})
-        index = {b: j for j, b in enumerate(brackets)}
-        plan = spark.createDataFrame(
-            [(j, c, float(lo), float(hi), [int(r) for (c2, r) in left if (c2, state[(c2, r)][0], state[(c2, r)][1]) == (c, lo, hi)])
-             for (c, lo, hi), j in index.items()],
-            "k int, t int, lo double, hi double, ranks array<long>",
-        )
-        # One row per bracket: a handful of rows, broadcast to every task.
-        cand = long.join(F.broadcast(plan), "t")
-        below = cand.groupBy("k").agg(F.count_if(_below(F.col("v"), F.col("lo"))).alias("below"))
-        w = Window.partitionBy("k").orderBy("v")
-        ranked = cand.filter(_between(F.col("v"), F.col("lo"), F.col("hi"))).withColumn(
-            "rn", F.row_number().over(w) - 1
-        )
-        picked = (
-            ranked.join(F.broadcast(below), "k")
-            .withColumn("r", F.col("rn") + F.col("below"))
-            .filter(F.array_contains("ranks", F.col("r")))
-            .select("k", "t", "r", "v")
-            .collect()
-        )
-        for p in picked:
-            found[(p["t"], p["r"])] = p["v"]
+    while pending:
+        # Targets of one column share a bracket until they diverge: one grid per bracket.
+        if new := sorted({(c, brackets[c, r]) for c, r in pending} - known.keys()):
+            aggs = []
+            for j, (c, (lo, hi)) in enumerate(new):
+                v = _value(cols[c])
+                aggs.append(_grid(v, v <= lo, (v > lo) & (v < hi), accuracy).alias(f"g{j}"))
+            known |= dict(zip(new, df.agg(*aggs).first()))
+        wide = []
+        for c, r in pending:
+            below, inside, grid = known[c, brackets[c, r]]
+            if r < below:
+                found[c, r] = brackets[c, r][0]
+            elif r >= below + inside:
+                found[c, r] = brackets[c, r][1]
+            else:
+                i = min(int((r - below) / max(inside - 1, 1) * 1000), 1000)
+                lo, hi = brackets[c, r] = grid[max(i - 2, 0)], grid[min(i + 3, 1000)]
+                if lo == hi:
+                    found[c, r] = lo
+                elif inside * BRACKET_SHARE > final_rows / len(ranks[c]):
+                    wide.append((c, r))
+        pending = wide
+    if left := [k for k in brackets if k not in found]:
+        columns = sorted({c for c, _ in left})
+        values = [F.struct(F.lit(c).alias("c"), _blurred(_value(cols[c]), [brackets[k] for k in left if k[0] == c]).alias("v")) for c in columns]
+        counts = df.select(F.inline(F.array(*values))).where("v IS NOT NULL").groupBy("c", "v").agg(F.count("*").alias("n"))
+        # Few values of a column lie inside its brackets, whatever the number of rows.
+        counts = counts.withColumn("end", F.sum("n").over(Window.partitionBy("c").orderBy("v")))
+        has_rank = [(F.col("c") == c) & (F.col("end") > r) & (F.col("end") - F.col("n") <= r) for c, r in left]
+        for row in counts.where(reduce(lambda a, b: a | b, has_rank)).collect():
+            found |= {(c, r): row["v"] for c, r in left if c == row["c"] and row["end"] - row["n"] <= r < row["end"]}
     return found
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
-    """Interpolated quantiles, position (n - 1) * q from 0, of each column's non-NULL values."""
-    counts = _long(df, cols).groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()
-    n = {r["t"]: r["n"] for r in counts}
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], grids: Sequence[Row] | None = None) -> dict[str, list[float | None]]:
+    """Interpolated quantiles, position (n - 1) * q from 0, of each column's non-NULL values.
+
+    ``grids`` (a ``value_grid`` per column), when known, save a pass.
+    """
+    grids = grids or df.agg(*[value_grid(c).alias(f"g{i}") for i, c in enumerate(cols)]).first()
+    n = [grid["inside"] for grid in grids]
     ranks: dict[int, list[int]] = {}
     for i in range(len(cols)):
-        if n.get(i):
+        if n[i]:
             ranks[i] = sorted({math.floor((n[i] - 1) * q) for q in probs} | {math.ceil((n[i] - 1) * q) for q in probs})
-    vals = order_statistics(df, cols, ranks, counts=n) if ranks else {}
+    vals = order_statistics(df, cols, ranks, grids=grids)
     out: dict[str, list[float | None]] = {}
     for i, c in enumerate(cols):
-        if not n.get(i):
+        if not n[i]:
             out[c] = [None] * len(probs)
             continue
         res = []

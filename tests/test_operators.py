@@ -188,6 +188,20 @@ def test_exact_order_statistics_narrow_through_a_hot_value(spark):
     assert q["empty"] == [None, None, None]
 
 
+def test_exact_quantiles_of_short_columns(spark):
+    from tablewise.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(5)
+    columns = [[float(x) for x in rng.integers(-n, n, n)] for n in range(1, 30)] + [[math.inf, -math.inf, 1.0, 2.0, 3.0, math.nan]]
+    rows = [tuple(c[i] if i < len(c) else None for c in columns) for i in range(30)]
+    names = [f"c.{i}" for i in range(len(columns))]
+    df = spark.createDataFrame(rows, ", ".join(f"`{n}` double" for n in names))
+    made = exact_quantiles(df, names, [0.25, 0.5, 0.9])
+    assert made[names[-1]][:2] == [1.0, 2.0]
+    for name, values in zip(names[:-1], columns):
+        assert made[name] == pytest.approx(list(np.quantile(values, [0.25, 0.5, 0.9])), rel=1e-12)
+
+
 @pytest.mark.parametrize("heavy", [[1.0, 2.0], [1.0, 1.5, 2.0], [-math.inf, math.inf]])
 def test_quantiles_of_a_few_heavy_values_rank_no_rows(spark, heavy):
     from tablewise.operators.quantiles import grouped_quantiles, order_statistics

op5_language: code each distinct byte sequence of a slice once per language

Symptom: Predicting languages took most of the query's CPU, as every byte of every text was looked up in a large table of each language.
Evidence: Over 0.51 GB the prediction stage took 93 of some 122 task seconds; a megabyte of text held a million sequences of four bytes, but only 33,000 different ones.
Fix: Sequences are dictionary-encoded by Arrow first, each language looks up the different ones in its sorted tree, and their bits are added up per text as before. The separate lookup table of each tree is gone.
Effect: at 0.6 GB of input CPU 358 -> 232 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2397 -> 1195 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 44 -> 19 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 167 -> 155 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -126,18 +126,9 @@ class ContextTree:
             self.bits.append(np.log2((total + kinds)[context] / count).astype(np.float32))
             self.contexts.append(contexts)
             self.escapes.append(np.log2((total + kinds) / kinds).astype(np.float32))
-        # Direct slots for the longest sequences; those that lose their slot are found by search.
-        longest = self.grams[-1]
-        self.shift = np.uint32(32 - min(24, max(8, int(len(longest)).bit_length() + 3)))
-        self.slots = np.zeros(1 << (32 - int(self.shift)), np.int32)
-        self.slots[self._slot(longest.astype(np.uint32))] = np.arange(len(longest))
-        self.longest = np.append(longest, -1)
-
-    def _slot(self, grams: np.ndarray) -> np.ndarray:
-        return (grams * np.uint32(0x9E3779B1)) >> self.shift
-
-    def _rare_bits(self, grams: np.ndarray) -> np.ndarray:
-        """Bits of sequences that need not be known whole, through ever shorter contexts."""
+
+    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
+        """Bits of the last byte of each sequence of four; a sequence that is not known whole is cut to ever shorter contexts."""
         total = np.zeros(len(grams), np.float32)
         rest = np.arange(len(grams))
         for size in range(ORDER + 1, -1, -1):
@@ -154,16 +145,6 @@ class ContextTree:
                 total[rest] += np.where(contexts[near] == cut >> 8, self.escapes[size][near], 0)
         return total
 
-    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
-        """Bits of every byte, given with the three before it."""
-        at = self.slots[self._slot(grams)]
-        rare = np.flatnonzero(self.longest[at] != grams)
-        bits = np.append(self.bits[-1], np.float32(0))[at]
-        # The same rare sequences return often.
-        kinds, of = np.unique(grams[rare], return_inverse=True)
-        bits[rare] = self._rare_bits(kinds.astype(np.int64))[of]
-        return bits
-
 
 class LanguageModel:
     """The context trees of all languages."""
@@ -178,9 +159,14 @@ class LanguageModel:
         out = np.zeros((len(self.langs), text.rows))
         filled = np.flatnonzero(np.diff(text.offsets))
         if len(filled) and self.langs:
-            grams = byte_contexts(text)
+            # Few of a slice's sequences differ, so each language codes every kind once; in order, they are found faster.
+            grams = pa.array(byte_contexts(text)).dictionary_encode()
+            kinds = grams.dictionary.to_numpy().astype(np.int64)
+            order = np.argsort(kinds)
+            of = np.argsort(order)[grams.indices.to_numpy()]
             for k, tree in enumerate(self.trees):
-                out[k, filled] = np.add.reduceat(tree.code_lengths(grams), text.offsets[filled], dtype=np.float64)
+                bits = tree.code_lengths(kinds[order])[of]
+                out[k, filled] = np.add.reduceat(bits, text.offsets[filled], dtype=np.float64)
         return out
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewise.llm.decontamination import find_benchmark_matches
-from tablewise.llm.language import document_language_query, fit_languages, predict_language
+from tablewise.llm.language import ContextTree, document_language_query, fit_languages, predict_language
 from tablewise.llm.packing import bucket_lengths, pack_by_length
 from tablewise.llm.quality import grade_texts, train_quality
 from tablewise.llm.repetition import judge_repetition
@@ -19,6 +19,7 @@ from tablewise.llm.secrets import find_secrets, scan_secrets
 from tablewise.llm.sharding import shard_by_bytes
 from tablewise.llm.token_trees import Edit, build_token_trees, edit_documents
 from tablewise.llm.tokens import encoding, rank_path
+from tablewise.llm.words import text_slices
 
 ODD_TEXTS = [None, "", " ", "\n", "a", "é日", "a b " * 20000, "same", "same"]
 
@@ -201,6 +202,16 @@ def test_language_of_held_out_texts(spark, odd, nothing):
     assert {r["lang_pred"] for r in predict_language(odd, fit_languages(nothing)).collect()} == {"und"}
 
 
+def test_languages_code_repeated_text_once(spark, monkeypatch):
+    model = fit_languages(spark.createDataFrame([("the cat sat", "en"), ("die Katze saß", "de")], "text string, lang string"))
+    texts = ["the Katze", None, "", "saß the cat", "99"]
+    (once,), (often,) = text_slices(pa.array(texts)), text_slices(pa.array(texts * 1000))
+    want, coded, code = model.code_lengths(once), [], ContextTree.code_lengths
+    monkeypatch.setattr(ContextTree, "code_lengths", lambda tree, grams: coded.append(len(grams)) or code(tree, grams))
+    assert (model.code_lengths(often) == np.tile(want, 1000)).all() and (want[:, [1, 2]] == 0).all()
+    assert len(coded) == 2 and max(coded) < 30
+
+
 def test_a_large_language_leaves_a_small_one_its_tree(spark):
     pick = random.Random(9)
     noise = lambda letters, n: "".join(pick.choices(letters, k=n))
